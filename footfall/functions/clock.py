@@ -1,5 +1,6 @@
 """Wall-clock arithmetic on zone-less timestamps, untouched by the session's time zone."""
 
+import calendar
 import datetime as dt
 import re
 
@@ -14,6 +15,7 @@ PERIODS_PER_DAY = DAY // PERIOD
 HISTORY_DAYS = 14
 
 Day = dt.date | str
+Moment = dt.datetime | str
 
 
 def as_day(day: Day) -> dt.date:
@@ -35,7 +37,12 @@ def history_window(as_of: Day, history_days: int = HISTORY_DAYS) -> tuple[dt.dat
     return as_of - dt.timedelta(days=history_days), as_of - dt.timedelta(days=1)
 
 
-def moment(value: dt.date | dt.datetime | str) -> Column:
+def replayed_day(day: dt.date, year: int) -> dt.date:
+    """A day's month and day in another year, as :func:`same_day_in` gives them for a column."""
+    return dt.date(year, day.month, min(day.day, calendar.monthrange(year, day.month)[1]))
+
+
+def moment(value: Day | Moment) -> Column:
     """A zone-less timestamp literal. ``lit`` would tie a ``datetime`` to the local zone."""
     return F.lit(str(value)).cast("timestamp_ntz")
 

@@ -7,6 +7,7 @@ empty time as midnight. Each reader here checks the spelling first and gives nul
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIGITS = r"\A[0-9]{1,30}+\z"
 _DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -24,7 +25,8 @@ def finite(number: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """Whether text is a finite ASCII decimal; sign, fraction, exponent and padding are allowed."""
-    return text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))
+    # Nearly all counters are plain digits, which need neither the full pattern nor a cast.
+    return text.rlike(_DIGITS) | (text.rlike(_DECIMAL) & is_finite(text.try_cast("double")))
 
 
 def to_number(text: Column) -> Column:
@@ -49,8 +51,8 @@ def is_time_of_day(text: Column) -> Column:
 
 def seconds_of_day(text: Column) -> Column:
     """Seconds since midnight of text that passed :func:`is_time_of_day`."""
-    hours, minutes, seconds = (F.substring(text, at, 2).try_cast("int") for at in (1, 4, 7))
-    return hours * 3600 + minutes * 60 + seconds
+    hhmmss = F.replace(text, F.lit(":"), F.lit("")).try_cast("int")
+    return F.floor(hhmmss / 10_000) * 3600 + F.floor(hhmmss / 100) % 100 * 60 + hhmmss % 100
 
 
 def last_entry(entries: Column, key: str) -> Column:

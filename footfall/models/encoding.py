@@ -1,6 +1,5 @@
 """Turning feature rows into the vectors that MLlib learns from."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,34 +15,49 @@ from footfall.sources.scratch import materialize
 
 GROUP_LEVELS = declare(group_key=TEXT, n_rows=LONG, level=DOUBLE)
 
-# MLlib rejects missing values. This one lies below any real value, so a tree can split it off.
-_MISSING = -1e30
+# MLlib rejects missing values. This bin lies below all others, so a tree can split it off.
+_MISSING = -1e9
+# Each bin of ridership is about a fifth wider than the last, from a width of two people at zero.
+_BINS_PER_LOG_UNIT = 5
+_LINEAR_BELOW = 10
+
+
+def _log_scale(ridership: Column) -> Column:
+    """A logarithm that also takes zero and negative values."""
+    return F.asinh(ridership / _LINEAR_BELOW)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a model learns: its label and numeric inputs. ``group_key`` is always an input too.
+    """What a model learns from: ``history`` features, the calendar and ``group_key``.
 
-    A numeric input is missing if it is null, not finite or equal to ``missing_marker``.
+    A number is missing if it is null, not finite or equal to ``missing_marker``.
     """
 
     label: str
-    numeric: tuple[str, ...]
+    history: tuple[str, ...]
     missing_marker: float | None = None
 
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        """The inputs that are numbers."""
+        return (*self.history, "hour", "day_of_week")
+
     @property
     def names(self) -> tuple[str, ...]:
         """All inputs, in the order of the feature vector."""
         return (*self.numeric, "group_key")
 
-    def value(self, name: str) -> Column:
-        """A numeric input as it enters the feature vector."""
-        number = finite(F.col(name).try_cast("double"))
-        return F.coalesce(F.nullif(number, F.lit(self.missing_marker)), F.lit(_MISSING))
+    def bin_of(self, name: str) -> Column:
+        """The bin of a numeric input. Each hour and each weekday has its own."""
+        number = F.nullif(finite(F.col(name).try_cast("double")), F.lit(self.missing_marker))
+        if name in self.history:
+            number = F.rint(_log_scale(number) * _BINS_PER_LOG_UNIT)
+        return F.coalesce(number, F.lit(_MISSING))
 
 
-DAY_AHEAD = Inputs("ridership_4h", (*features.DAY_AHEAD, "hour", "day_of_week"), -1.0)
-SHORT_HORIZON = Inputs("entries_4h", (*features.SHORT_HORIZON, "hour", "day_of_week"))
+DAY_AHEAD = Inputs("ridership_4h", tuple(features.DAY_AHEAD), missing_marker=-1.0)
+SHORT_HORIZON = Inputs("entries_4h", tuple(features.SHORT_HORIZON))
 
 
 @dataclass(frozen=True)
@@ -89,18 +103,32 @@ class Encoder:
             raise ModelError("there are no rows to train on")
         return cls(inputs, levels, LabelSummary(*totals))
 
+    @property
+    def bin_columns(self) -> list[str]:
+        """The columns that :meth:`with_bins` adds."""
+        return [f"_{name}_bin" for name in self.inputs.names]
+
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add the bin of every input. A model sees nothing else of a row."""
+        bins = [*map(self.inputs.bin_of, self.inputs.numeric), self._size_class(F.col("level"))]
+        named = [column.alias(name) for column, name in zip(bins, self.bin_columns)]
+        known = rows.join(self.levels.select("group_key", "level"), "group_key", "left")
+        return known.select(*rows.columns, *named)
+
+    def assemble(self, binned: DataFrame) -> DataFrame:
+        """Replace the bin columns with the vector column ``features``."""
+        as_category = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
+        marked = binned.withMetadata(self.bin_columns[-1], as_category)
+        assembler = VectorAssembler(inputCols=self.bin_columns, outputCol="features")
+        return assembler.transform(marked).drop(*self.bin_columns)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
-        slots = [self.inputs.value(name).alias(f"_{name}") for name in self.inputs.numeric]
-        slots.append(self._size_class(F.col("level")).alias("_group_key", metadata=nominal))
-        names = [f"_{name}" for name in self.inputs.names]
-        known = rows.join(self.levels.select("group_key", "level"), "group_key", "left")
-        assembler = VectorAssembler(inputCols=names, outputCol="features")
-        return assembler.transform(known.select(*rows.columns, *slots)).drop(*names)
+        return self.assemble(self.with_bins(rows))
 
     def _size_class(self, level: Column) -> Column:
-        # asinh is a logarithm that also takes zero and negative levels.
-        low, high = math.asinh(self.summary.lowest_level), math.asinh(self.summary.highest_level)
-        steps = (F.asinh(F.coalesce(level, F.lit(self.summary.mean))) - low) / (high - low or 1)
-        return F.greatest(F.lit(0), F.least(F.floor(steps * BINS), F.lit(BINS - 1))).cast("double")
+        low = _log_scale(F.lit(self.summary.lowest_level))
+        high = _log_scale(F.lit(self.summary.highest_level))
+        size = _log_scale(F.coalesce(level, F.lit(self.summary.mean)))
+        steps = F.rint(F.zeroifnull(F.try_divide(size - low, high - low)) * (BINS - 1))
+        return F.greatest(F.lit(0.0), F.least(steps, F.lit(BINS - 1)))

@@ -1,7 +1,7 @@
 """One model for all groups: fitting, scoring, saving and loading."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from footfall.errors import ModelError
 from footfall.functions import measures
 from footfall.functions.parsing import is_finite
-from footfall.models.encoding import GROUP_LEVELS, Encoder, Inputs, LabelSummary
-from footfall.schemas import SLOT
+from footfall.models.encoding import DAY_AHEAD, GROUP_LEVELS, Encoder, Inputs, LabelSummary
+from footfall.models.params import DAILY_TREES, TreeParams
 from footfall.session import cached
 from footfall.sources import files
-from footfall.sources.tables import read_table, replace_table
+from footfall.sources.scratch import materialize
+from footfall.sources.tables import counted, read_table, replace_table
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_ROWS_IN_ONE_TASK = 25_000
-_MOST_ROWS_PER_TASK = 2_000_000
+_CELLS_IN_ONE_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class Forecaster:
             raise ModelError(f"there is no saved model in {folder}")
         slot, inputs = f"{folder}/{manifest['slot']}", manifest["inputs"]
         encoder = Encoder(
-            Inputs(inputs["label"], tuple(inputs["numeric"]), inputs["missing_marker"]),
+            Inputs(inputs["label"], tuple(inputs["history"]), inputs["missing_marker"]),
             read_table(spark, f"{slot}/group_levels", GROUP_LEVELS),
             LabelSummary(**manifest["labels"]),
         )
@@ -75,42 +75,62 @@ class Forecaster:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded and cached training rows, to be shared by any number of fits."""
+    """Training rows reduced to cached ``cells``, to be shared by any number of fits.
+
+    A cell stands for all rows that fall in the same bin of every input: its ``weight`` is their
+    number and its ``label`` their mean. A tree cannot tell such rows apart, so under squared error
+    the cells give the very splits and leaves that the rows would. Every row counts, yet the bins
+    bound the cells, and the hundred or so passes of a fit do not grow with the data.
+    """
 
     encoder: Encoder
-    matrix: DataFrame
+    cells: DataFrame
+
+    def fit(self, params: TreeParams, n_trees: int = DAILY_TREES) -> Forecaster:
+        """Fit squared-error boosted trees."""
+        return self.fit_with(params.regressor(n_trees, self.encoder.summary.n_rows))
 
-    def fit(self, learner: Estimator) -> Forecaster:
-        """Fit any Spark regressor that reads ``features`` and ``label``."""
-        return Forecaster(self.encoder, learner.fit(self.matrix))
+    def fit_with(self, learner: Estimator) -> Forecaster:
+        """Fit any Spark regressor that reads ``features``, ``label`` and ``weight``."""
+        return Forecaster(self.encoder, learner.fit(self.cells))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Other labelled rows in the form of :attr:`matrix`, for :func:`evaluate`."""
-        return _labelled(self.encoder, rows).select("features", "label")
+        """Labelled rows, each a cell of its own, for :func:`evaluate`."""
+        label = F.col(self.encoder.inputs.label).alias("label")
+        return self.encoder.transform(rows).select("features", label, F.lit(1).alias("weight"))
 
 
 @contextmanager
-def training_set(rows: DataFrame, inputs: Inputs) -> Iterator[TrainingSet]:
-    """Encode the labelled ones among stored ``rows``, and keep them cached inside the block."""
+def training_set(
+    rows: DataFrame, inputs: Inputs, apart_by: Sequence[str] = ()
+) -> Iterator[TrainingSet]:
+    """Reduce the labelled ones among stored ``rows`` to cells, cached inside the block.
+
+    Rows that differ in the columns ``apart_by`` never share a cell, and cells keep those columns.
+    """
     rows = rows.where(is_finite(F.col(inputs.label)))
     encoder = Encoder.fit(rows, inputs)
-    # MLlib samples rows by position to choose thresholds. A layout that depends on the rows alone
-    # makes a fit repeatable, whatever files they came from and whichever tasks are run again.
-    matrix = (
-        _labelled(encoder, rows)
-        .repartition(_task_count(encoder.summary.n_rows), *SLOT)
-        .sortWithinPartitions(*SLOT)
-        .select("features", "label", "datetime")
+    key = [*encoder.bin_columns, *apart_by]
+    reduced, count = counted(
+        encoder.with_bins(rows)
+        .groupBy(*key)
+        .agg(F.avg(inputs.label).alias("label"), F.count("*").alias("weight"))
     )
-    with cached(matrix):
-        matrix.count()
-        yield TrainingSet(encoder, matrix)
+    stored = materialize(reduced, "cells")
+    # MLlib samples by position to choose thresholds. A layout that depends on the cells alone
+    # makes a fit repeatable, whatever files they came from and whichever tasks are run again.
+    laid_out = stored.repartition(_task_count(count()), *key).sortWithinPartitions(*key)
+    with cached(encoder.assemble(laid_out)) as cells:
+        cells.count()
+        yield TrainingSet(encoder, cells)
 
 
-def fit_forecaster(rows: DataFrame, inputs: Inputs, learner: Estimator) -> Forecaster:
+def fit_forecaster(
+    rows: DataFrame, params: TreeParams = TreeParams(), inputs: Inputs = DAY_AHEAD
+) -> Forecaster:
     """Fit a single model on stored ``rows``."""
     with training_set(rows, inputs) as training:
-        return training.fit(learner)
+        return training.fit(params)
 
 
 def evaluate(model: Model, matrix: DataFrame) -> dict[str, float]:
@@ -120,8 +140,8 @@ def evaluate(model: Model, matrix: DataFrame) -> dict[str, float]:
 
 def errors_of(scored: DataFrame, actual: str, predicted: str) -> dict[str, float]:
     """``rmse`` and ``mae`` of one column against another."""
-    rmse, mae = scored.agg(measures.rmse(actual, predicted), measures.mae(actual, predicted)).first()
-    return {"rmse": rmse, "mae": mae}
+    rmse, mae = measures.rmse(actual, predicted), measures.mae(actual, predicted)
+    return scored.agg(rmse.alias("rmse"), mae.alias("mae")).first().asDict()
 
 
 def side_by_side(
@@ -139,10 +159,6 @@ def side_by_side(
             pool.shutdown(cancel_futures=True)
 
 
-def _labelled(encoder: Encoder, rows: DataFrame) -> DataFrame:
-    return encoder.transform(rows).withColumn("label", F.col(encoder.inputs.label))
-
-
-def _task_count(n_rows: int) -> int:
-    """Each task ships a full set of histograms per tree level, so few rows want few tasks."""
-    return math.ceil(max(math.sqrt(n_rows / _ROWS_IN_ONE_TASK), n_rows / _MOST_ROWS_PER_TASK))
+def _task_count(n_cells: int) -> int:
+    """Each task ships a full set of histograms per tree level, so few cells want few tasks."""
+    return math.ceil(math.sqrt(n_cells / _CELLS_IN_ONE_TASK))

@@ -49,10 +49,8 @@ def fit_seasonal(
     cells = series.withColumn("cell", _cell())
     actual = _cell_totals(cells, F.col("ridership_4h"))
     counts = F.array(*[F.count_if(F.col("cell") == cell) for cell in range(_CELLS)])
-    groups = materialize(
-        cells.groupBy("group_key").agg(F.sum("ridership_4h").alias("total"), counts.alias("counts")),
-        "groups",
-    )
+    total = F.sum("ridership_4h").alias("total")
+    groups = materialize(cells.groupBy("group_key").agg(total, counts.alias("counts")), "groups")
 
     periods, weekdays = np.ones(PERIODS_PER_DAY), np.ones(_WEEKDAYS)
     for iteration in range(1, max_iterations + 1):

@@ -18,8 +18,6 @@ from footfall.operators.skew import HotKeys
 from footfall.schemas import DEVICE
 from footfall.sources.scratch import materialize
 
-GROUP_DAY = ["group_key", "reading_date"]
-
 
 def with_reading_date(rows: DataFrame) -> DataFrame:
     """Add ``reading_date``, the day by which readings and series are stored."""
@@ -83,13 +81,10 @@ class Revision:
         distinct = self.needed.select(F.explode("days").alias("day")).distinct()
         return [row.day for row in distinct.collect()]
 
-    def stale_part(self, series: DataFrame) -> DataFrame:
-        """The rows of a series with ``reading_date`` that this revision replaces."""
-        return series.join(self.stale, GROUP_DAY, "left_semi")
-
     def series(self, readings: DataFrame, hot: HotKeys) -> DataFrame:
         """The new series of the stale days, from clean readings that cover :meth:`days`."""
         context = readings.join(self.needed, list(DEVICE)).where(
             F.array_contains("days", clock.day_of("datetime"))
         )
-        return self.stale_part(with_reading_date(sum_by_group_time(difference(context, hot))))
+        series = with_reading_date(sum_by_group_time(difference(context, hot)))
+        return series.join(self.stale, self.stale.columns, "left_semi")

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from footfall.functions import clock
 from footfall.functions.clock import HISTORY_DAYS, PERIOD, Day
-from footfall.operators.readings import counter_deltas, group_key, is_kept
-from footfall.schemas import SLOT
+from footfall.operators.readings import (
+    READING_ORDER,
+    clean_readings,
+    counter_deltas,
+    difference,
+    group_key,
+    is_kept,
+)
+from footfall.operators.skew import hot_keys, shuffle_partitions
+from footfall.schemas import DEVICE, SLOT
 
 
 def sum_by_group_time(deltas: DataFrame, name: str = "ridership_4h") -> DataFrame:
@@ -23,6 +31,22 @@ def ridership_series(raw: DataFrame) -> DataFrame:
     return sum_by_group_time(counter_deltas(raw))
 
 
+def series_since(raw: DataFrame, day: Day) -> DataFrame:
+    """The rows of :func:`ridership_series` from ``day`` on.
+
+    Of the history before it, only each device's last reading is shuffled.
+    """
+    is_recent = F.col("date") >= clock.moment(clock.as_day(day))
+    bases = (
+        clean_readings(raw.where(~is_recent))
+        .groupBy(*DEVICE)
+        .agg(F.max(F.struct(*READING_ORDER)).alias("last"))
+        .select(*DEVICE, "last.*")
+    )
+    readings = clean_readings(raw.where(is_recent)).select(*bases.columns).union(bases)
+    return sum_by_group_time(difference(readings, hot_keys(raw, DEVICE)))
+
+
 def same_day_actuals(deltas: DataFrame) -> DataFrame:
     """``actual_ridership`` as seen from each calendar day's readings alone.
 
@@ -62,8 +86,9 @@ def series_per_forecast_day(
         F.greatest(F.date_add(clock.day_of("datetime"), 1), F.lit(clock.as_day(first))),
         F.least(F.date_add("began_on", history_days), F.lit(clock.as_day(last))),
     )
+    # Adaptive execution would size these tasks by the rows before they multiply, so state a count.
     return (
-        shares.repartition("group_key")
+        shares.repartition(shuffle_partitions(shares), "group_key")
         .withColumn("as_of", F.explode(forecast_days))
         .groupBy("as_of", *SLOT)
         .agg(F.sum("ridership").alias("ridership_4h"))

@@ -1,10 +1,10 @@
 """Jobs that turn raw readings into the tables that models train on and score."""
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.clock import Moment
 from footfall.operators import features, splits
 from footfall.operators.readings import counter_deltas
 from footfall.operators.series import ridership_series, unfiltered_series
@@ -59,7 +59,7 @@ def prepare_holdout(spark: SparkSession, feature_table: Table, codes_table: Tabl
 
 
 def save_split_snapshot(
-    spark: SparkSession, source: Table, snapshot: str, cutoff: dt.datetime | str
+    spark: SparkSession, source: Table, snapshot: str, cutoff: Moment
 ) -> DataFrame:
     """Replace a snapshot of the exploratory features, split at ``cutoff``, and read it back.
 

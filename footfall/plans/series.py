@@ -1,25 +1,21 @@
 """Jobs that store the ridership series and bring it up to date when late readings land."""
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
-from footfall.operators.readings import clean_readings
-from footfall.operators.revision import Revision, device_calendar, with_reading_date
-from footfall.operators.series import ridership_series, series_changes
-from footfall.operators.skew import hot_keys
-from footfall.schemas import DATE, DEVICE, RECEIVED_READINGS, SERIES, SLOT, declare
+from footfall.functions.clock import Moment
+from footfall.operators.revision import with_reading_date
+from footfall.operators.series import ridership_series, series_changes, series_since
+from footfall.schemas import DATE, RECEIVED_READINGS, SERIES, SLOT, declare
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Table, read_table
 
 log = logging.getLogger(__name__)
 
-Moment = dt.datetime | str
-
 
 def series_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored series, kept by day."""
@@ -41,21 +37,19 @@ def store_series(
 def refresh_series(spark: SparkSession, source: Table, path: str, since: Moment) -> DataFrame:
     """Fold the readings received from ``since`` on into the stored series; return what changed.
 
-    Only the days of groups that those readings touch are computed again. Running the job a second
-    time finds nothing to change.
+    Days before the earliest of those readings cannot change and are not computed again, and only
+    the days that did change are rewritten. Running the job a second time finds nothing to change.
     """
     raw = read_table(spark, source, RECEIVED_READINGS)
-    readings = clean_readings(raw, keep=["received_at"])
-    fresh = readings.where(F.col("received_at") >= clock.moment(since))
-    revision = Revision.plan(device_calendar(fresh), device_calendar(readings))
-    days = revision.days()
-    nearby = clean_readings(raw.where(clock.day_of("date").isin(days)))
-
+    fresh = raw.where(F.col("received_at") >= clock.moment(since))
+    first_day = fresh.agg(clock.day_of(F.min("date"))).first()[0]
     table = series_table(spark, path)
     table.recover()
-    old = revision.stale_part(table.read(map(table.partition, days)))
-    new = revision.series(nearby, hot_keys(raw, DEVICE))
-    changes = materialize(series_changes(old, new), "changes")
+    if first_day is None:
+        return series_changes(table.read([]), table.read([]))
+
+    stored = table.read().where(F.col("reading_date") >= first_day)
+    changes = materialize(series_changes(stored, series_since(raw, first_day)), "changes")
     apply_changes(table, changes)
     return changes
 

@@ -17,9 +17,10 @@ from footfall.queries import (
     trials,
 )
 
+TOPICS = (feed, readings, features, models, trials, predictions, monitoring, demand, streams)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for topic in (feed, readings, features, models, trials, predictions, monitoring, demand, streams)
+    for topic in TOPICS
     for name, function in vars(topic).items()
     if inspect.isfunction(function) and function.__module__ == topic.__name__ and name[0] != "_"
 }

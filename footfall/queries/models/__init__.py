@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import Day, as_day
+from footfall.functions.clock import Day
 from footfall.models import diagnostics
-from footfall.models.encoding import DAY_AHEAD
 from footfall.models.forecaster import Forecaster, fit_forecaster
-from footfall.models.params import TreeParams
 from footfall.models.recursive import recursive_forecast
 from footfall.models.seasonal import fit_seasonal
 from footfall.operators.features import time_aligned_features
@@ -56,7 +54,7 @@ def score_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: Day = RUN_DAY) -> DataFrame:
     """Run the whole daily job from the feed to monitoring; its predictions beside the actuals."""
     responses = table_path(data_dir, "feed_responses")
-    daily = DailyRun(spark, responses, new_folder(spark, "daily"), as_day(as_of))
+    daily = DailyRun(spark, responses, new_folder(spark, "daily"), as_of)
     daily.run()
     return daily.outcome()
 
@@ -102,7 +100,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast for the next seven days, each day built on the predictions before it."""
     rows = materialize(time_aligned_features(Dataset(spark, data_dir).series()), "features")
-    week = recursive_forecast(rows, fit_forecaster(rows, DAY_AHEAD, TreeParams().regressor()))
+    week = recursive_forecast(rows, fit_forecaster(rows))
     return week.select(*SLOT, "days_ahead", "entries_4h_last_day", "predicted_ridership")
 
 

@@ -1,6 +1,6 @@
 """Counting the gates that report in each period, as readings land.
 
-The job's folder holds ``coverage``, and the archives ``reports`` and ``too_late``.
+The job's folder holds ``coverage``, kept by day, and the archive ``reports``.
 """
 
 import logging
@@ -12,14 +12,24 @@ from footfall.functions import clock
 from footfall.functions.clock import DAY, HISTORY_DAYS
 from footfall.operators.quality import reporting_coverage
 from footfall.operators.readings import clean_readings, group_key
-from footfall.schemas import DATE, DEVICE_KEY, LONG, RECEIVED_READINGS, TEXT, TIMESTAMP, declare
+from footfall.schemas import (
+    BOOLEAN,
+    DATE,
+    DEVICE_KEY,
+    LONG,
+    RECEIVED_READINGS,
+    TEXT,
+    TIMESTAMP,
+    declare,
+)
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.runner import Archive, Landing, drain
 
 log = logging.getLogger(__name__)
 
 COVERAGE = declare(group_key=TEXT, period_start=TIMESTAMP, n_devices=LONG, n_readings=LONG)
-_REPORTS = declare(DEVICE_KEY, datetime=TIMESTAMP)
+_PERIOD = ["group_key", "period_start", "day"]
+_REPORTS = declare(DEVICE_KEY, datetime=TIMESTAMP, too_late=BOOLEAN)
 
 
 class ReportingCoverage:
@@ -34,26 +44,39 @@ class ReportingCoverage:
         stored = declare(COVERAGE, day=DATE)
         self._coverage = PartitionedTable(spark, f"{folder}/coverage", stored, ["day"])
         self._reports = Archive(spark, f"{folder}/reports", _REPORTS)
-        self.too_late = Archive(spark, f"{folder}/too_late", _REPORTS)
 
     def run(self, readings: Landing) -> DataFrame:
         """Apply the readings that have landed, and return the counts per group and period."""
         drain(readings.stream(self._spark, RECEIVED_READINGS), self._folder, self.apply)
         return self._coverage.read().select(*COVERAGE.names)
 
+    def n_too_late(self) -> int:
+        """How many usable readings have been left out so far for arriving too late."""
+        return self._reports.read().where("too_late").count()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count anew the periods of groups that one batch of raw readings touches."""
+        deadline = clock.add_seconds(F.col("datetime"), self._max_delay)
         readings = clean_readings(batch, keep=["received_at"])
-        in_time = F.col("received_at") <= clock.add_seconds(F.col("datetime"), self._max_delay)
-        fresh = self._reports.add(readings.where(in_time), batch_id)
-        late = self.too_late.add(readings.where(~in_time), batch_id)
-        log.info("batch %d: %d readings counted, %d too late", batch_id, fresh.n_rows, late.n_rows)
-
-        period = clock.period_start(F.col("datetime"))
-        placed = {"group_key": group_key(), "period_start": period, "day": clock.day_of("datetime")}
-        touched = fresh.rows.withColumns(placed).select(*placed).distinct()
-        reports = self._reports.read(fresh.days).withColumns(placed)
+        fresh = self._reports.add(
+            readings.withColumn("too_late", F.col("received_at") > deadline), batch_id
+        )
+        n_late = fresh.rows.where("too_late").count()
+        log.info("batch %d: %d of %d readings came too late", batch_id, n_late, fresh.n_rows)
+
+        touched = _in_periods(fresh.rows).select(*_PERIOD).distinct()
+        reports = _in_periods(self._reports.read(fresh.days))
         if batch_id > 0:
-            reports = reports.join(touched, list(placed), "left_semi")
+            reports = reports.join(touched, _PERIOD, "left_semi")
         counts = reporting_coverage(reports).withColumn("day", clock.day_of("period_start"))
         self._coverage.replace_keys(touched, counts)
+
+
+def _in_periods(reports: DataFrame) -> DataFrame:
+    """The reports that count, each with its place in the coverage table."""
+    return reports.where(~F.col("too_late")).select(
+        "*",
+        group_key(),
+        clock.period_start(F.col("datetime")).alias("period_start"),
+        clock.day_of("datetime").alias("day"),
+    )

@@ -28,7 +28,7 @@ def with_shard(rows: DataFrame) -> DataFrame:
 
 
 class DeviceStatus:
-    """A stateful aggregate with one small entry per device, of which each batch emits the changed."""
+    """A stateful aggregate with one small entry per device; a batch emits those it changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder

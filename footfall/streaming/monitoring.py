@@ -1,10 +1,9 @@
 """Keeping each group's daily forecast error current while both of its inputs keep arriving.
 
-The job's folder holds ``metrics``, kept by day, and the archives ``readings`` and ``predictions``.
+The job's folder holds ``metrics``, kept by day, and the archive ``arrivals``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.operators import monitoring
 from footfall.operators.readings import clean_readings, difference
@@ -17,13 +16,14 @@ from footfall.schemas import (
     PREDICTIONS,
     RAW_READINGS,
     SLOT,
-    TEXT,
     declare,
 )
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.runner import Archive, Landing, drain
 
 _GROUP_DAY = ["monitoring_date", "group_key"]
+# Readings and predictions side by side. A row is a reading exactly if it names a gate.
+_ARRIVALS = declare(CLEAN_READINGS, PREDICTIONS)
 
 
 class LiveMonitoring:
@@ -34,47 +34,32 @@ class LiveMonitoring:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._metrics = PartitionedTable(spark, f"{folder}/metrics", GROUP_METRICS, _GROUP_DAY[:1])
-        readings = declare(CLEAN_READINGS, group_key=TEXT)
-        self._readings = Archive(spark, f"{folder}/readings", readings)
-        self._predictions = Archive(spark, f"{folder}/predictions", PREDICTIONS)
+        self._arrivals = Archive(spark, f"{folder}/arrivals", _ARRIVALS)
+        self._metrics = PartitionedTable(
+            spark, f"{folder}/metrics", GROUP_METRICS, ["monitoring_date"]
+        )
 
     def run(self, readings: Landing, predictions: Landing) -> DataFrame:
         """Apply what has landed on both sides, and return the metrics per day and group."""
         # One query with one checkpoint reads both, so that a single writer owns the tables.
-        both = (
-            clean_readings(readings.stream(self._spark, RAW_READINGS))
-            .withColumn("is_reading", F.lit(True))
-            .unionByName(
-                predictions.stream(self._spark, PREDICTIONS).withColumn("is_reading", F.lit(False)),
-                allowMissingColumns=True,
-            )
+        both = clean_readings(readings.stream(self._spark, RAW_READINGS)).unionByName(
+            predictions.stream(self._spark, PREDICTIONS).dropna(subset=list(SLOT)),
+            allowMissingColumns=True,
         )
-        drain(both.dropna(subset=list(SLOT)), self._folder, self.apply)
+        drain(both, self._folder, self.apply)
         return self._metrics.read().select(*_GROUP_DAY, "n_obs", "mae", "rmse", "ridership_mean")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Revise the metrics of the groups and days that one batch touches."""
-        new_readings = self._readings.add(batch.where("is_reading"), batch_id)
-        new_predictions = self._predictions.add(batch.where("NOT is_reading"), batch_id)
-        days = {*new_readings.days, *new_predictions.days}
-        touched = (
-            _dated(new_readings.rows.select(*SLOT).union(new_predictions.rows.select(*SLOT)))
-            .select(*_GROUP_DAY)
-            .distinct()
-        )
-
-        def relevant(archive: Archive) -> DataFrame:
-            rows = archive.read(days)
-            if batch_id == 0:
-                return rows
-            return _dated(rows).join(touched, _GROUP_DAY, "left_semi").drop("monitoring_date")
-
-        hot = hot_keys(self._readings.read(days), DEVICE)
-        actuals = same_day_actuals(difference(relevant(self._readings), hot))
-        pairs = monitoring.pair_with_actuals(self._predictions.read(days), actuals)
-        self._metrics.replace_keys(touched, monitoring.group_metrics(monitoring.error_totals(pairs)))
-
+        fresh = self._arrivals.add(batch, batch_id)
+        touched = fresh.rows.select(monitoring.monitoring_date(), "group_key").distinct()
+        arrivals = self._arrivals.read(fresh.days)
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.select("*", monitoring.monitoring_date())
+        readings = arrivals.where("scp IS NOT NULL").select("*", monitoring.monitoring_date())
+        hot = hot_keys(readings, DEVICE)
+        if batch_id > 0:
+            readings = readings.join(touched, _GROUP_DAY, "left_semi")
+        predictions = arrivals.where("scp IS NULL").select(*PREDICTIONS.names)
+        actuals = same_day_actuals(difference(readings, hot))
+        totals = monitoring.error_totals(monitoring.pair_with_actuals(predictions, actuals))
+        self._metrics.replace_keys(touched, monitoring.group_metrics(totals))

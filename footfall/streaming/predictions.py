@@ -26,7 +26,8 @@ class LatestPredictions:
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Upsert one batch, rewriting only the days that it forecasts."""
-        self._table.merge(
-            with_forecast_date(batch.dropna(subset=list(SLOT))),
-            lambda stored, landed: with_forecast_date(latest_predictions(stored.unionByName(landed))),
-        )
+        self._table.merge(with_forecast_date(batch.dropna(subset=list(SLOT))), _latest_of_both)
+
+
+def _latest_of_both(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    return with_forecast_date(latest_predictions(stored.unionByName(landed)))

@@ -1,13 +1,18 @@
 """The Spark session and the data folders that all tests share."""
 
+import itertools
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from footfall.operators import skew
-from footfall.session import start_session
+from footfall.schemas import RECEIVED_READINGS
+from footfall.session import small_frame, start_session
+from tests.odd_tables import write_odd_tables
+from tests.support import write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +43,33 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def frame(spark) -> Callable[..., DataFrame]:
+    """Make a frame from dictionaries or tuples; by default one of raw readings."""
+
+    def build(rows: Sequence, schema: StructType = RECEIVED_READINGS) -> DataFrame:
+        named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+        return small_frame(spark, named, schema)
+
+    return build
+
+
+@pytest.fixture
+def stored(tmp_path) -> Callable[..., str]:
+    """Write dictionaries as a Parquet table, by default of raw readings, and give its path."""
+    numbers = itertools.count()
+
+    def write(rows: Sequence[dict], schema: StructType = RECEIVED_READINGS) -> str:
+        return write_parquet(tmp_path / f"input-{next(numbers)}.parquet", rows, schema)
+
+    return write
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
@@ -48,7 +80,7 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, str(value))
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

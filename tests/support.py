@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import json
 import math
+import random
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -79,6 +80,45 @@ def prediction(when: str | None, value: float | None, group_key="A_U", run_id=1)
     }
 
 
+def network(days: int = 16, groups: int = 6, start: str = "2022-05-04") -> list[dict]:
+    """Readings of one gate per group, whose demand is level x time of day x weekday, with noise."""
+    noise, readings = random.Random(7), []
+    for group in range(groups):
+        entries = 0
+        for step in range(days * 6):
+            taken = at(start) + dt.timedelta(hours=4 * step + group % 2)
+            usual = 60 * (group + 1) ** 1.5 * (0.5, 0.1, 1.4, 1.0, 1.2, 1.6)[step % 6]
+            entries += round(usual * (1 if taken.weekday() < 5 else 0.5) * noise.uniform(0.9, 1.1))
+            readings.append(reading(taken, entries, c_a=f"G{group}"))
+    return readings
+
+
+def as_responses(readings: Sequence[dict]) -> list[dict]:
+    """Readings as the feed would serve them, one page a day."""
+    pages: dict[str, list[dict]] = {}
+    for row in readings:
+        date = str(row["date"].date())
+        sent = record(f"{date} {row['time']}", row["entries"], row["exits"], c_a=row["c_a"])
+        pages.setdefault(date, []).append(sent)
+    return [response(date, records) for date, records in pages.items()]
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop_at_call(monkeypatch, owner: object, name: str, call: int = 1) -> None:
+    """Make one call of a function raise :class:`Stop` instead of doing its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, failing)
+
+
 def write_parquet(path: Path | str, rows: Sequence[Mapping], schema: StructType) -> str:
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
