@@ -18,7 +18,7 @@ from footfall.schemas import DATE, FEED_RECORD, FEED_RESPONSES, RAW_READINGS, de
 from footfall.session import small_frame
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.progress import Progress
-from footfall.sources.tables import Table, partitioned_writer, read_table
+from footfall.sources.tables import Table, clustered, read_table
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +67,8 @@ def _land(responses: DataFrame, landing: str) -> None:
     current = feed.current_responses(feed.with_records(responses, feed.DATE_ONLY), "body")
     # In valid JSON a line break can only be white space between tokens.
     lines = current.select("request_date", F.regexp_replace("body", r"[\r\n]", " "))
-    writer = partitioned_writer(lines, _DAY.names).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(landing)
+    writer = clustered(lines, _DAY.names).write.partitionBy(*_DAY.names)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(landing)
 
 
 def _load(spark: SparkSession, folder: str, days: Sequence[dt.date]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from footfall.session import cached, empty_frame
 from footfall.sources import files
-from footfall.sources.tables import partitioned_writer, read_table, replace_table
+from footfall.sources.tables import clustered, read_table, replace_table
 
 # The values of a table's partition columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
@@ -60,10 +60,10 @@ class PartitionedTable:
         The rest of the table is untouched, and writing the same rows again changes nothing.
         """
         observation = Observation()
-        observed = rows.select(*self.schema.names).observe(
+        observed = clustered(rows.select(*self.schema.names), self.partition_by).observe(
             observation, F.count("*").alias("n_rows"), self._partition_values().alias("values")
         )
-        writer = partitioned_writer(observed, self.partition_by)
+        writer = observed.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 
         seen = observation.get

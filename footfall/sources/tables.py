@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,22 +51,23 @@ def read_predictions_for(spark: SparkSession, table: Table, day: Day) -> DataFra
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """Count rows as they pass, at no extra job. Call the counter after the frame's first action."""
+    """Count rows as they are written, at no extra job; call the counter after the write.
+
+    Make this the last step before the write. Below a shuffle, rows count twice when a stage is run
+    again, and adaptive execution drops the counter together with an empty stage.
+    """
     observation = Observation()
     return rows.observe(observation, F.count("*").alias("n")), lambda: observation.get["n"]
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives each partition few files, yet shares a large one among many tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a partition gets few files, yet a large one has many writers."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def _write(rows: DataFrame, table: Table, mode: str, partition_by: Sequence[str]) -> int:
     if isinstance(table, DatabaseTable):
         return table.write(rows, mode)
-    rows, count = counted(rows)
-    writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(table, mode)
+    rows, count = counted(clustered(rows, partition_by))
+    rows.write.option("partitionOverwriteMode", "static").parquet(table, mode, list(partition_by))
     return count()

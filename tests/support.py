@@ -165,4 +165,4 @@ def _same(one: object, other: object) -> bool:
 
 
 def _sort_key(row: tuple) -> list[str]:
-    return [f"{value + 0.0:+.7e}" if type(value) in (int, float) else str(value) for value in row]
+    return [f"{value + 0.0:+.11e}" if type(value) in (int, float) else str(value) for value in row]

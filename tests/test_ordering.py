@@ -65,7 +65,8 @@ def test_folds_see_exactly_the_earlier_rows(frame, rows):
     table, value = frame(rows, SCHEMA), F.col("value")
     folds = {"sum": ordering.total(value), "least": ordering.lowest(value % 97)}
     for hot in (None, skew.hot_keys(table, ["key"])):
-        assert_same_rows(ordering.fold_earlier(table, ["key"], [value.desc()], folds, hot), expected)
+        folded = ordering.fold_earlier(table, ["key"], [value.desc()], folds, hot)
+        assert_same_rows(folded, expected)
 
 
 def test_rows_are_numbered_without_gaps(frame, rows):
