@@ -2,7 +2,8 @@
 
 A table is the path of a Parquet table, or db:NAME for a table in the database that the settings
 spark.footfall.jdbc.url, .user and .password describe. A day is yyyy-MM-dd, 'today', or
-'today@2022' to replay today's month and day in that year.
+'today@2022' to replay today's month and day in that year. A feed is its address and a landing
+folder its path; to set more than that, give a JSON object of their fields, as for tree parameters.
 """
 
 import argparse
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from footfall.errors import FootfallError
 from footfall.functions.clock import Day, as_day, replayed_day
 from footfall.models.params import TreeParams
+from footfall.operators.series import one_group
 from footfall.plans import (
     backfill,
     backtest,
@@ -47,11 +49,18 @@ from footfall.streaming.series import LiveSeries
 log = logging.getLogger("footfall")
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: Table = "") -> None:
-    """Run a named query on a data folder, and show its first rows or write all to a table."""
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, group: str | None = None, output: Table = ""
+) -> None:
+    """Run a named query on a data folder, and show its first rows or write all to a table.
+
+    ``group`` keeps the rows of one group key.
+    """
     if name not in QUERIES:
         raise ValueError(f"unknown query {name!r}; choose one of {', '.join(sorted(QUERIES))}")
     rows = QUERIES[name](spark, data_dir)
+    if group is not None:
+        rows = one_group(rows, group)
     if output:
         log.info("wrote %d rows to %s", replace_table(rows, output), output)
     else:
@@ -107,6 +116,10 @@ def _day(_: SparkSession, text: str) -> dt.date:
     return replayed_day(today, int(year or today.year))
 
 
+def _fields(text: str, main_field: str) -> dict[str, object]:
+    return json.loads(text) if text.startswith("{") else {main_field: text}
+
+
 # How an option's text becomes a parameter of each type; any other type takes the text as it is.
 _READERS: dict[object, Callable[[SparkSession, str], object]] = {
     Table: _table,
@@ -114,8 +127,8 @@ _READERS: dict[object, Callable[[SparkSession, str], object]] = {
     Day: _day,
     Day | None: _day,
     RunLog: RunLog,
-    Feed: lambda _, text: Feed(text),
-    Landing: lambda _, text: Landing(text),
+    Feed: lambda _, text: Feed(**_fields(text, "url")),
+    Landing: lambda _, text: Landing(**_fields(text, "path")),
     TreeParams: lambda _, text: TreeParams(**json.loads(text)),
     Sequence[int] | None: lambda _, text: [int(part) for part in text.split(",")],
     int: lambda _, text: int(text),

@@ -33,9 +33,20 @@ def document_value(parsed: Column) -> Column:
     return F.when(parsed["document_closed"] & parsed["malformed"].isNull(), parsed["value"])
 
 
+def was_respelled(text: Column, objects: Column, members: Sequence[str]) -> Column:
+    """Whether parsing ``text`` into an array of ``objects`` may have changed a bare number.
+
+    Asked for text, Spark gives ``1e3`` as ``1000.0`` and ``-0`` as ``0``.
+    """
+    values = F.concat_ws("|", F.lit(""), *[objects[member] for member in members], F.lit(""))
+    # Searching a document costs as much as parsing it, so first look for what such numbers turn
+    # into. The point in a timestamp's seconds is no sign of one.
+    possible = F.replace(values, F.lit(":00.")).contains(".") | values.contains("|0|")
+    return possible & text.rlike(rf":\s*+(?:{_RESPELLED_NUMBER})\s*+[,}}]")
+
+
 def quote_numbers(text: Column, members: Sequence[str]) -> Column:
-    """Quote the bare numbers of the named members, so that ``1e3`` is not read as ``1000.0``."""
+    """Quote those bare numbers of the named members, so that they are read as written."""
     names = "|".join(re.escape(member) for member in members)
     pattern = rf'("(?:{names})"\s*+:\s*+)({_RESPELLED_NUMBER})(?=\s*+[,}}])'
-    suspected = text.rlike(r":\s*+(?:-|[0-9]++[.eE][-+.eE0-9]++\s*+[,}])")
-    return F.when(suspected, F.regexp_replace(text, pattern, '$1"$2"')).otherwise(text)
+    return F.regexp_replace(text, pattern, '$1"$2"')

@@ -24,7 +24,8 @@ _LINEAR_BELOW = 10
 
 def _log_scale(ridership: Column) -> Column:
     """A logarithm that also takes zero and negative values."""
-    return F.asinh(ridership / _LINEAR_BELOW)
+    # Spark's asinh loses all precision for large negative numbers, so give it the size alone.
+    return F.signum(ridership) * F.asinh(F.abs(ridership) / _LINEAR_BELOW)
 
 
 @dataclass(frozen=True)

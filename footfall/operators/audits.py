@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import clock, measures
 from footfall.functions.clock import PERIOD
-from footfall.operators.features import LAST_DAY, LAST_WEEK, Lookback
+from footfall.operators.features import DAY_AHEAD, LAST_DAY, LAST_WEEK, Lookback
 from footfall.operators.readings import counter_deltas, is_kept
 from footfall.operators.splits import is_held_out
 from footfall.schemas import SLOT
@@ -82,3 +82,25 @@ def naive_backtest(features: DataFrame) -> DataFrame:
         .groupBy("forecast_date", "predictor")
         .agg(*measures.error_summary("ridership_4h", "predicted"))
     )
+
+
+def feature_skew(training: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Each history feature as the model meets it in training and in scoring.
+
+    A model says little about input unlike any it has seen, such as lags that are mostly zero.
+    """
+
+    def profile(rows: DataFrame, side: str) -> DataFrame:
+        value = F.col("value")
+        return (
+            rows.unpivot([], list(DAY_AHEAD), "feature", "value")
+            .groupBy("feature", F.lit(side).alias("side"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                (F.count_if(value.isNull()) / F.count("*")).alias("missing_share"),
+                (F.count_if(value == 0) / F.count("*")).alias("zero_share"),
+                F.avg(value).alias("mean_value"),
+            )
+        )
+
+    return profile(training, "train").union(profile(scoring, "inference"))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
+from footfall.functions.clock import DAY
+from footfall.operators.features import LAST_WEEK, latest_timestamp
 from footfall.operators.ordering import number_rows
 from footfall.operators.predictions import latest_predictions, with_forecast_date
 from footfall.operators.readings import is_kept
@@ -48,7 +50,10 @@ def top_group_series(series: DataFrame, count: int = 6) -> DataFrame:
 
 
 def weekly_demand_profile(series: DataFrame) -> DataFrame:
-    """Each group's mean, exact median and greatest load by weekday and hour."""
+    """Each group's mean, exact median and greatest load by weekday and hour.
+
+    A median holds the rows of one hour a week of one group, which the calendar bounds.
+    """
     return (
         series.withColumns(clock.calendar_columns())
         .groupBy("group_key", "day_of_week", "hour")
@@ -110,6 +115,32 @@ def station_daily_flows(deltas: DataFrame) -> DataFrame:
     )
 
 
+def level_shifts(series: DataFrame, factor: float = 1.25, agreement: float = 0.8) -> DataFrame:
+    """Compare each group's last week with the week before, slot by slot.
+
+    A group has ``shifted`` if its total moved by ``factor`` either way and at least ``agreement``
+    of its slots moved the same way, so that neither one crowded day nor an outage counts. A model
+    fitted on both weeks has learned the wrong level for such a group.
+    """
+    now, before = F.col("ridership_4h"), F.col("week_before")
+    recent, earlier, n_slots = F.sum(now), F.sum(before), F.count("*")
+    rose = (recent >= earlier * factor) & (F.count_if(now > before) / n_slots >= agreement)
+    fell = (recent * factor <= earlier) & (F.count_if(now < before) / n_slots >= agreement)
+    return (
+        series.where(F.col("datetime") > clock.add_seconds(latest_timestamp(series), -14 * DAY))
+        .withColumn("week_before", LAST_WEEK.by_clock("ridership_4h"))
+        .where(before.isNotNull())
+        .groupBy("group_key")
+        .agg(
+            n_slots.alias("n_slots"),
+            earlier.alias("earlier_ridership"),
+            recent.alias("recent_ridership"),
+            F.try_divide(recent, earlier).alias("ratio"),
+            (rose | fell).alias("shifted"),
+        )
+    )
+
+
 def daily_peaks(series: DataFrame) -> DataFrame:
     """Each group's greatest series value on each day, as ``peak``."""
     return series.groupBy("group_key", _service_date()).agg(F.max("ridership_4h").alias("peak"))

@@ -120,6 +120,7 @@ def _fold_in_slices(
     summaries = sliced.groupBy(*part).agg(
         *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
     )
+    # This window sees one row per slice, so no more rows than the shuffle had tasks.
     carried = summaries.withColumns(
         {
             name: fold.aggregate(F.col(name)).over(_earlier(keys, ["_slice"]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions import clock
 from footfall.operators.readings import difference, group_key
 from footfall.operators.series import sum_by_group_time
-from footfall.operators.skew import HotKeys
+from footfall.operators.skew import HotKeys, spread_join
 from footfall.schemas import DEVICE
 from footfall.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ class Revision:
 
     def series(self, readings: DataFrame, hot: HotKeys) -> DataFrame:
         """The new series of the stale days, from clean readings that cover :meth:`days`."""
-        context = readings.join(self.needed, list(DEVICE)).where(
+        context = spread_join(readings, self.needed, DEVICE, hot).where(
             F.array_contains("days", clock.day_of("datetime"))
         )
         series = with_reading_date(sum_by_group_time(difference(context, hot)))

@@ -121,6 +121,11 @@ def regular_grid_series(deltas: DataFrame) -> DataFrame:
     )
 
 
+def one_group(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of one group, for a closer look or a chart."""
+    return rows.where(F.col("group_key") == key)
+
+
 def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ``insert``, ``update`` and ``delete`` rows that turn one series into another."""
     before, after = F.col("old_ridership"), F.col("new_ridership")

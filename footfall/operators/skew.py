@@ -19,6 +19,7 @@ _DEFAULTS = {HOT_KEY_ROWS: 500_000, SMALL_INPUT_BYTES: 16 * 1024 * 1024}
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # Any key beyond the largest 10,000 holds under 0.01% of the rows, and takes the ordinary route.
 _MAX_HOT_KEYS = 10_000
+_MAX_SALTS = 4096
 
 HotKeys = Column | None
 
@@ -54,7 +55,7 @@ def spread_join(many: DataFrame, one: DataFrame, keys: Sequence[str], hot: HotKe
     """
     if hot is None:
         return many.join(one, list(keys))
-    lanes = shuffle_partitions(many)
+    lanes = min(shuffle_partitions(many), _MAX_SALTS)
     salt = F.when(hot, F.spark_partition_id() % lanes).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(hot, lanes - 1).otherwise(0))
     return (

@@ -38,6 +38,11 @@ def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.station_daily_flows(Dataset(spark, data_dir).deltas())
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's last week against the week before, flagged if its demand moved as a whole."""
+    return demand.level_shifts(Dataset(spark, data_dir).stored_series())
+
+
 def peak_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's busiest forecast interval on each coming day, flagged if unusually crowded."""
     data = Dataset(spark, data_dir)

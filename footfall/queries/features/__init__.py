@@ -82,3 +82,10 @@ def lag_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily error of each history feature used as a forecast by itself."""
     return audits.naive_backtest(features.train_features(Dataset(spark, data_dir).series()))
+
+
+def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the history features of the rows to score differ from those of the training rows."""
+    history = Dataset(spark, data_dir).stored_series()
+    training, scoring = features.train_features(history), features.inference_features(history)
+    return audits.feature_skew(training, scoring)

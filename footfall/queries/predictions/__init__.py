@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.clock import Day
 from footfall.plans import predictions
-from footfall.queries.dataset import LAST_BACKTEST_DAY, table_path
+from footfall.queries.dataset import LAST_BACKTEST_DAY, RUN_DAY, table_path
 from footfall.sources.database import scratch_table
 from footfall.sources.scratch import new_folder
+from footfall.sources.tables import read_predictions_for
+
+
+def scan_predictions_day(spark: SparkSession, data_dir: str, day: Day = RUN_DAY) -> DataFrame:
+    """The stored predictions of one calendar day, as monitoring reads them."""
+    return read_predictions_for(spark, table_path(data_dir, "stored_predictions"), day)
 
 
 def replace_forecast_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql.types import DataType, StructType
 from footfall.errors import ConfigurationError
 from footfall.functions.clock import Day, as_day
 from footfall.schemas import TEXT, TIMESTAMP
-from footfall.session import cached, runs_locally
+from footfall.session import runs_locally
+from footfall.sources.scratch import materialize, new_folder
 
-# Session settings under this prefix are the connection: ``url``, ``user``, ``password`` and so on.
+# Session settings under this prefix describe the database: ``url``, ``connections``, and any option
+# of Spark's JDBC source, such as ``user`` and ``password``.
 SETTING_PREFIX = "spark.footfall.jdbc."
 _ROWS_PER_CALL = "10000"
 
@@ -44,7 +46,8 @@ class DatabaseTable:
         }
         if "url" not in options:
             raise ConfigurationError(f"set {SETTING_PREFIX}url to reach the table {name}")
-        return cls(name, options.pop("url"), options)
+        url, connections = options.pop("url"), options.pop("connections", cls.connections)
+        return cls(name, url, options, int(connections))
 
     def write(self, rows: DataFrame, mode: str) -> int:
         """Send rows in ``append`` or ``overwrite`` mode, and return their number.
@@ -59,19 +62,19 @@ class DatabaseTable:
         if declared:
             options["createTableColumnTypes"] = ", ".join(map(" ".join, declared.items()))
         as_text = rows.withColumns({name: F.col(name).cast("string") for name in declared})
+        # Computed first, the rows are not throttled by the few connections that send them.
+        outgoing = materialize(as_text, "outgoing")
 
         # Spark binds a null text as a CLOB, which Derby refuses for these column types. There,
         # rows are sent in groups that leave out their null columns.
         unbindable = declared if self.url.startswith("jdbc:derby:") else ()
         nulls = F.concat_ws(" ", *[F.when(F.col(name).isNull(), name) for name in unbindable])
-        # Without a shuffle, the limit on connections would also throttle the work upstream.
-        with cached(as_text.repartition(self.connections)) as outgoing:
-            groups = dict(outgoing.groupBy(nulls).count().collect())
-            outgoing.limit(0).write.jdbc(self.url, self.name, mode, options)
-            for left_out in groups:
-                group = outgoing.where(nulls == left_out).drop(*left_out.split())
-                group.write.jdbc(self.url, self.name, "append", options)
-        return sum(groups.values())
+        sizes = dict(outgoing.groupBy(nulls).count().collect())
+        outgoing.limit(0).write.jdbc(self.url, self.name, mode, options)
+        for left_out in sizes:
+            group = outgoing.where(nulls == left_out).drop(*left_out.split())
+            group.coalesce(self.connections).write.jdbc(self.url, self.name, "append", options)
+        return sum(sizes.values())
 
     def read(self, spark: SparkSession, schema: StructType, day: Day | None = None) -> DataFrame:
         """All rows, or those of one ``day``, in parallel ranges of the first timestamp column."""
@@ -118,7 +121,7 @@ class DatabaseTable:
 def scratch_table(spark: SparkSession, label: str) -> DatabaseTable:
     """A table with an unused name in the session's database, for trying a job out.
 
-    A local session without a database gets the in-memory Derby that ships with Spark. Only its own
+    A local session without a database gets the embedded Derby that ships with Spark. Only its own
     process sees that one, so a cluster has to name a real database.
     """
     name = f"{label}_{uuid.uuid4().hex[:12]}"
@@ -126,7 +129,8 @@ def scratch_table(spark: SparkSession, label: str) -> DatabaseTable:
         return DatabaseTable.from_settings(spark, name)
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return DatabaseTable(name, "jdbc:derby:memory:footfall;create=true")
+    folder = new_folder(spark, "derby").removeprefix("file:")
+    return DatabaseTable(name, f"jdbc:derby:{folder}/database;create=true")
 
 
 def _columns_of(schema: StructType, kind: DataType) -> list[str]:

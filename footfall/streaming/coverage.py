@@ -12,6 +12,7 @@ from footfall.functions import clock
 from footfall.functions.clock import DAY, HISTORY_DAYS
 from footfall.operators.quality import reporting_coverage
 from footfall.operators.readings import clean_readings, group_key
+from footfall.operators.skew import hot_keys, spread_join
 from footfall.schemas import (
     BOOLEAN,
     DATE,
@@ -67,7 +68,7 @@ class ReportingCoverage:
         touched = _in_periods(fresh.rows).select(*_PERIOD).distinct()
         reports = _in_periods(self._reports.read(fresh.days))
         if batch_id > 0:
-            reports = reports.join(touched, _PERIOD, "left_semi")
+            reports = spread_join(reports, touched, _PERIOD, hot_keys(reports, _PERIOD))
         counts = reporting_coverage(reports).withColumn("day", clock.day_of("period_start"))
         self._coverage.replace_keys(touched, counts)
 

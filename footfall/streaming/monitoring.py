@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import monitoring
 from footfall.operators.readings import clean_readings, difference
 from footfall.operators.series import same_day_actuals
-from footfall.operators.skew import hot_keys
+from footfall.operators.skew import hot_keys, spread_join
 from footfall.schemas import (
     CLEAN_READINGS,
     DEVICE,
@@ -58,7 +58,7 @@ class LiveMonitoring:
         readings = arrivals.where("scp IS NOT NULL").select("*", monitoring.monitoring_date())
         hot = hot_keys(readings, DEVICE)
         if batch_id > 0:
-            readings = readings.join(touched, _GROUP_DAY, "left_semi")
+            readings = spread_join(readings, touched, _GROUP_DAY, hot_keys(readings, _GROUP_DAY))
         predictions = arrivals.where("scp IS NULL").select(*PREDICTIONS.names)
         actuals = same_day_actuals(difference(readings, hot))
         totals = monitoring.error_totals(monitoring.pair_with_actuals(predictions, actuals))

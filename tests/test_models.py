@@ -73,13 +73,21 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(features, forecaster):
 
 def test_odd_inputs_get_finite_predictions(frame, forecaster):
     rows = [("G1_U", MONDAY, 0, missing, 50, None, 8, 0) for missing in (None, -1, math.nan)]
-    rows += [(unknown, MONDAY, None, 1e300, -7, math.inf, None, 0) for unknown in ("new", None)]
+    rows += [(unknown, MONDAY, None, 1e12, -1e12, math.inf, None, 0) for unknown in ("new", None)]
     scored = forecaster.predict(frame(rows, FEATURES))
     predicted = rows_of(scored, "group_key", "predicted_ridership")
     assert len(predicted) == 5 and all(math.isfinite(value) for _, value in predicted)
     assert len({value for group, value in predicted if group == "G1_U"}) == 1
 
 
+def test_counter_resets_in_labels_and_lags_can_be_fitted(frame):
+    sizes = (-2e11, -3, 0, 2e11)
+    rows = frame([(f"G{size}", MONDAY, size, size, size, size, 8, 0) for size in sizes], FEATURES)
+    with training_set(rows, DAY_AHEAD) as training:
+        fitted = training.fit(TreeParams(min_child_weight=1), n_trees=1).predict(rows)
+    assert_same_rows(fitted.select("predicted_ridership"), zip(sizes))
+
+
 def test_a_save_replaces_the_model_only_when_it_completes(
     spark, features, forecaster, tmp_path, monkeypatch
 ):

@@ -49,8 +49,10 @@ def test_the_series_reads_only_the_columns_it_needs(plan_of):
 
 
 @pytest.mark.parametrize("name", ["feed_records", "feed_validation", "feed_revisions"])
-def test_a_body_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+def test_the_optimizer_repeats_no_parse(plan_of, name):
+    # One parse for every body, and one inside a condition for the few with bare fractions.
+    parses = re.findall(r"(THEN )?from_json\(", plan_of(name))
+    assert sorted(parses) == ["", "THEN "]
 
 
 def test_each_task_sends_only_its_own_worst_groups(plan_of):
