@@ -116,12 +116,16 @@ class Encoder:
         known = rows.join(self.levels.select("group_key", "level"), "group_key", "left")
         return known.select(*rows.columns, *named)
 
-    def assemble(self, binned: DataFrame) -> DataFrame:
-        """Replace the bin columns with the vector column ``features``."""
-        as_category = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
-        marked = binned.withMetadata(self.bin_columns[-1], as_category)
+    def assemble(self, binned: DataFrame, categorical: bool = False) -> DataFrame:
+        """Replace the bin columns with the vector column ``features``.
+
+        ``categorical`` lets a learner split the size classes into any two sets, not only by order.
+        """
+        if categorical:
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
+            binned = binned.withMetadata(self.bin_columns[-1], nominal)
         assembler = VectorAssembler(inputCols=self.bin_columns, outputCol="features")
-        return assembler.transform(marked).drop(*self.bin_columns)
+        return assembler.transform(binned).drop(*self.bin_columns)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""

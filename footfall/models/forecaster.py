@@ -16,11 +16,11 @@ from footfall.errors import ModelError
 from footfall.functions import measures
 from footfall.functions.parsing import is_finite
 from footfall.models.encoding import DAY_AHEAD, GROUP_LEVELS, Encoder, Inputs, LabelSummary
-from footfall.models.params import DAILY_TREES, TreeParams
+from footfall.models.params import BINS, DAILY_TREES, TreeParams
 from footfall.session import cached
 from footfall.sources import files
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import counted, read_table, replace_table
+from footfall.sources.tables import read_table, replace_table
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -106,21 +106,23 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Reduce the labelled ones among stored ``rows`` to cells, cached inside the block.
 
-    Rows that differ in the columns ``apart_by`` never share a cell, and cells keep those columns.
+    Rows that differ in the flags ``apart_by`` never share a cell, and cells keep those flags.
     """
     rows = rows.where(is_finite(F.col(inputs.label)))
     encoder = Encoder.fit(rows, inputs)
     key = [*encoder.bin_columns, *apart_by]
-    reduced, count = counted(
+    reduced = (
         encoder.with_bins(rows)
         .groupBy(*key)
         .agg(F.avg(inputs.label).alias("label"), F.count("*").alias("weight"))
     )
     stored = materialize(reduced, "cells")
+    sizes = [part["count"] for part in stored.groupBy(*apart_by).count().collect()]
     # MLlib samples by position to choose thresholds. A layout that depends on the cells alone
     # makes a fit repeatable, whatever files they came from and whichever tasks are run again.
-    laid_out = stored.repartition(_task_count(count()), *key).sortWithinPartitions(*key)
-    with cached(encoder.assemble(laid_out)) as cells:
+    laid_out = stored.repartition(_task_count(sum(sizes)), *key).sortWithinPartitions(*key)
+    # It also refuses more categories than it has cells to fit on.
+    with cached(encoder.assemble(laid_out, categorical=min(sizes) >= BINS)) as cells:
         cells.count()
         yield TrainingSet(encoder, cells)
 
