@@ -116,7 +116,7 @@ class Encoder:
         known = rows.join(self.levels.select("group_key", "level"), "group_key", "left")
         return known.select(*rows.columns, *named)
 
-    def assemble(self, binned: DataFrame, categorical: bool = False) -> DataFrame:
+    def assemble(self, binned: DataFrame, categorical: bool = True) -> DataFrame:
         """Replace the bin columns with the vector column ``features``.
 
         ``categorical`` lets a learner split the size classes into any two sets, not only by order.

@@ -85,7 +85,9 @@ def test_counter_resets_in_labels_and_lags_can_be_fitted(frame):
     rows = frame([(f"G{size}", MONDAY, size, size, size, size, 8, 0) for size in sizes], FEATURES)
     with training_set(rows, DAY_AHEAD) as training:
         fitted = training.fit(TreeParams(min_child_weight=1), n_trees=1).predict(rows)
-    assert_same_rows(fitted.select("predicted_ridership"), zip(sizes))
+    # Beside squares of 4e22, a double cannot hold the variance between -3 and 0.
+    for label, predicted in rows_of(fitted, "ridership_4h", "predicted_ridership"):
+        assert predicted == pytest.approx(label, abs=1.5)
 
 
 def test_a_save_replaces_the_model_only_when_it_completes(
