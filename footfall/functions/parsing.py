@@ -57,5 +57,5 @@ def seconds_of_day(text: Column) -> Column:
 
 def last_entry(entries: Column, key: str) -> Column:
     """The value logged last under ``key`` in a list of key-value pairs, or null."""
-    matching = F.filter(entries, lambda entry: entry["key"] == key)
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    from_the_end = F.array_position(F.reverse(entries["key"]), key).cast("int")
+    return F.get(entries["value"], F.array_size(entries) - from_the_end)

@@ -4,7 +4,7 @@ Reading times have whole seconds, so a group has at most one series row per seco
 however many devices or readings it holds. Windows over one group's series are bounded by that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
@@ -82,16 +82,23 @@ def series_per_forecast_day(
         .groupBy(*SLOT, clock.day_of("previous_datetime").alias("began_on"))
         .agg(F.sum("ridership").alias("ridership"))
     )
+    # As histories start earlier, a slot takes in ever older intervals. Each running total holds for
+    # the forecast days that reach back to its own start but not to the next older one.
+    newest_first = Window.partitionBy(*SLOT).orderBy(F.desc("began_on"))
     forecast_days = clock.day_range(
-        F.greatest(F.date_add(clock.day_of("datetime"), 1), F.lit(clock.as_day(first))),
-        F.least(F.date_add("began_on", history_days), F.lit(clock.as_day(last))),
+        F.greatest(
+            F.lit(clock.as_day(first)),
+            F.date_add(clock.day_of("datetime"), 1),
+            F.date_add("next_older", history_days + 1),
+        ),
+        F.least(F.lit(clock.as_day(last)), F.date_add("began_on", history_days)),
     )
     # Adaptive execution would size these tasks by the rows before they multiply, so state a count.
     return (
         shares.repartition(shuffle_partitions(shares), "group_key")
-        .withColumn("as_of", F.explode(forecast_days))
-        .groupBy("as_of", *SLOT)
-        .agg(F.sum("ridership").alias("ridership_4h"))
+        .withColumn("ridership_4h", F.sum("ridership").over(newest_first))
+        .withColumn("next_older", F.lead("began_on").over(newest_first))
+        .select(F.explode(forecast_days).alias("as_of"), *SLOT, "ridership_4h")
     )
 
 

@@ -20,6 +20,13 @@ from footfall.sources.scratch import materialize, new_folder
 # of Spark's JDBC source, such as ``user`` and ``password``.
 SETTING_PREFIX = "spark.footfall.jdbc."
 _ROWS_PER_CALL = "10000"
+_EMBEDDED_DERBY = {
+    # No log file in the working directory.
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    # Writers take turns on the table, which is far faster than contending for its last page.
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
 
 
 @dataclass(frozen=True)
@@ -127,8 +134,8 @@ def scratch_table(spark: SparkSession, label: str) -> DatabaseTable:
     name = f"{label}_{uuid.uuid4().hex[:12]}"
     if spark.conf.get(f"{SETTING_PREFIX}url", None) or not runs_locally(spark):
         return DatabaseTable.from_settings(spark, name)
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for key, value in _EMBEDDED_DERBY.items():
+        spark._jvm.System.setProperty(key, value)
     folder = new_folder(spark, "derby").removeprefix("file:")
     return DatabaseTable(name, f"jdbc:derby:{folder}/database;create=true")
 

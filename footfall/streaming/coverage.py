@@ -16,6 +16,7 @@ from footfall.operators.skew import hot_keys, spread_join
 from footfall.schemas import (
     BOOLEAN,
     DATE,
+    DEVICE,
     DEVICE_KEY,
     LONG,
     RECEIVED_READINGS,
@@ -67,9 +68,10 @@ class ReportingCoverage:
 
         touched = _in_periods(fresh.rows).select(*_PERIOD).distinct()
         reports = _in_periods(self._reports.read(fresh.days))
+        hot = hot_keys(reports, DEVICE)
         if batch_id > 0:
             reports = spread_join(reports, touched, _PERIOD, hot_keys(reports, _PERIOD))
-        counts = reporting_coverage(reports).withColumn("day", clock.day_of("period_start"))
+        counts = reporting_coverage(reports, hot).withColumn("day", clock.day_of("period_start"))
         self._coverage.replace_keys(touched, counts)
 
 
