@@ -27,6 +27,8 @@ def build_features(
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
+    if target == source:
+        raise ValueError("the features would replace the readings they are made from")
     raw = read_table(spark, source, RAW_READINGS)
     if mode == "train":
         aggregated = saved = replace_table(features.train_features(ridership_series(raw)), target)

@@ -93,7 +93,7 @@ def error_degradation(spark: SparkSession, data_dir: str, factor: float = 1.5) -
 
 def worst_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten worst-forecast groups and their share of that day's error."""
-    return error_reports.worst_groups(_totals(spark, data_dir))
+    return error_reports.worst_groups(materialize(_totals(spark, data_dir), "totals"))
 
 
 def error_by_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,27 @@
 """Tables in a relational database, reached over JDBC."""
 
+import dataclasses
 import datetime as dt
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from footfall.errors import ConfigurationError
+from footfall.errors import ConfigurationError, WriteError
 from footfall.functions.clock import Day, as_day
 from footfall.schemas import TEXT, TIMESTAMP
-from footfall.session import runs_locally
+from footfall.session import empty_frame, runs_locally
 from footfall.sources.scratch import materialize, new_folder
 
 # Session settings under this prefix describe the database: ``url``, ``connections``, and any option
 # of Spark's JDBC source, such as ``user`` and ``password``.
 SETTING_PREFIX = "spark.footfall.jdbc."
 _ROWS_PER_CALL = "10000"
+_LOAD_ATTEMPTS = 3
 _EMBEDDED_DERBY = {
     # No log file in the working directory.
     "derby.stream.error.method": "java.io.Writer.nullWriter",
@@ -29,7 +31,7 @@ _EMBEDDED_DERBY = {
 }
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class DatabaseTable:
     """A table that is written and read over at most ``connections`` connections at a time.
 
@@ -38,8 +40,8 @@ class DatabaseTable:
     """
 
     name: str
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    url: str = dataclasses.field(repr=False)
+    options: Mapping[str, str] = dataclasses.field(default_factory=dict, repr=False)
     connections: int = 4
     text_length: int = 32_000
 
@@ -56,32 +58,32 @@ class DatabaseTable:
         url, connections = options.pop("url"), options.pop("connections", cls.connections)
         return cls(name, url, options, int(connections))
 
-    def write(self, rows: DataFrame, mode: str) -> int:
-        """Send rows in ``append`` or ``overwrite`` mode, and return their number.
+    def replace(self, rows: DataFrame) -> int:
+        """Create the table anew with declared column types, send ``rows`` and return their number.
 
-        A table that is new, or replaced, is created with declared column types.
+        Each task commits on its own, so one that is lost after its commit and run again sends its
+        rows twice. The database therefore counts them, and a load that is off is done over.
         """
-        declared = {
-            **dict.fromkeys(_columns_of(rows.schema, TEXT), f"VARCHAR({self.text_length})"),
-            **dict.fromkeys(_columns_of(rows.schema, TIMESTAMP), "TIMESTAMP_NTZ"),
-        }
-        options = self._options()
-        if declared:
-            options["createTableColumnTypes"] = ", ".join(map(" ".join, declared.items()))
-        as_text = rows.withColumns({name: F.col(name).cast("string") for name in declared})
+        as_text = {name: F.col(name).cast("string") for name in self._text_types(rows.schema)}
         # Computed first, the rows are not throttled by the few connections that send them.
-        outgoing = materialize(as_text, "outgoing")
-
-        # Spark binds a null text as a CLOB, which Derby refuses for these column types. There,
-        # rows are sent in groups that leave out their null columns.
-        unbindable = declared if self.url.startswith("jdbc:derby:") else ()
-        nulls = F.concat_ws(" ", *[F.when(F.col(name).isNull(), name) for name in unbindable])
-        sizes = dict(outgoing.groupBy(nulls).count().collect())
-        outgoing.limit(0).write.jdbc(self.url, self.name, mode, options)
-        for left_out in sizes:
-            group = outgoing.where(nulls == left_out).drop(*left_out.split())
-            group.coalesce(self.connections).write.jdbc(self.url, self.name, "append", options)
-        return sum(sizes.values())
+        outgoing = materialize(rows.withColumns(as_text), "outgoing")
+        for _ in range(_LOAD_ATTEMPTS):
+            self._create(rows, "overwrite")
+            n_sent = self._send(outgoing)
+            if self.count(rows.sparkSession) == n_sent:
+                return n_sent
+        raise WriteError(f"{self.name} does not hold the {n_sent} rows that were sent to it")
+
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` exactly once and all at once, by way of a staging table; count them."""
+        spark = rows.sparkSession
+        staging = dataclasses.replace(self, name=_unused_name(self.name))
+        n_rows = staging.replace(rows)
+        self._create(rows, "ignore")
+        names = ", ".join(f'"{name}"' for name in rows.columns)
+        self._execute(spark, f"INSERT INTO {self.name} ({names}) SELECT * FROM {staging.name}")
+        self._execute(spark, f"DROP TABLE {staging.name}")
+        return n_rows
 
     def read(self, spark: SparkSession, schema: StructType, day: Day | None = None) -> DataFrame:
         """All rows, or those of one ``day``, in parallel ranges of the first timestamp column."""
@@ -98,6 +100,35 @@ class DatabaseTable:
         """The number of rows, counted by the database."""
         return int(self._ask(spark, "COUNT(*) AS n")[0])
 
+    def _text_types(self, schema: StructType) -> dict[str, str]:
+        """The columns that travel as text, and the types they are stored as."""
+        types = {TEXT: f"VARCHAR({self.text_length})", TIMESTAMP: "TIMESTAMP_NTZ"}
+        return {each.name: types[each.dataType] for each in schema if each.dataType in types}
+
+    def _create(self, like: DataFrame, mode: str) -> None:
+        types, options = self._text_types(like.schema), self._options()
+        if types:
+            options["createTableColumnTypes"] = ", ".join(map(" ".join, types.items()))
+        empty_frame(like.sparkSession, like.schema).write.jdbc(self.url, self.name, mode, options)
+
+    def _send(self, outgoing: DataFrame) -> int:
+        # Spark binds a null text as a CLOB, which Derby refuses for the declared column types.
+        # There, rows are sent in groups that leave out their null columns.
+        unbindable = _columns_of(outgoing.schema, TEXT) if ":derby:" in self.url else []
+        nulls = F.concat_ws(" ", *[F.when(F.col(name).isNull(), name) for name in unbindable])
+        sizes = dict(outgoing.groupBy(nulls).count().collect())
+        for left_out in sizes:
+            group = outgoing.where(nulls == left_out).drop(*left_out.split())
+            writer = group.coalesce(self.connections).write
+            writer.jdbc(self.url, self.name, "append", self._options())
+        return sum(sizes.values())
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self._options())
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link:
+            link.createStatement().executeUpdate(statement)
+
     def _day_ranges(self, column: str, day: Day) -> list[str]:
         start = dt.datetime.combine(as_day(day), dt.time())
         return self._ranges(column, start, start + dt.timedelta(days=1))
@@ -131,7 +162,7 @@ def scratch_table(spark: SparkSession, label: str) -> DatabaseTable:
     A local session without a database gets the embedded Derby that ships with Spark. Only its own
     process sees that one, so a cluster has to name a real database.
     """
-    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    name = _unused_name(label)
     if spark.conf.get(f"{SETTING_PREFIX}url", None) or not runs_locally(spark):
         return DatabaseTable.from_settings(spark, name)
     for key, value in _EMBEDDED_DERBY.items():
@@ -140,5 +171,9 @@ def scratch_table(spark: SparkSession, label: str) -> DatabaseTable:
     return DatabaseTable(name, f"jdbc:derby:{folder}/database;create=true")
 
 
+def _unused_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def _columns_of(schema: StructType, kind: DataType) -> list[str]:
     return [column.name for column in schema if column.dataType == kind]

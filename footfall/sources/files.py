@@ -23,13 +23,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    system, located = _locate(spark, path)
-    if system.exists(located):
-        raise FileExistsError(path)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
+class TransientFolder:
+    """A folder that is made here, and removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._system, self._located = _locate(spark, path)
+        if self._system.exists(self._located):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

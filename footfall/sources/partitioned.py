@@ -59,24 +59,14 @@ class PartitionedTable:
 
         The rest of the table is untouched, and writing the same rows again changes nothing.
         """
-        observation = Observation()
-        observed = clustered(rows.select(*self.schema.names), self.partition_by).observe(
-            observation, F.count("*").alias("n_rows"), self._partition_values().alias("values")
-        )
-        writer = observed.write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-
-        seen = observation.get
-        filled = sorted(self.partition(*values) for values in seen["values"])
-        for partition in set(partitions).difference(filled):
-            self._empty(partition)
-        return Written(seen["n_rows"], filled)
+        self.recover()
+        return self._publish(rows, partitions)
 
     def merge(self, changes: DataFrame, combine: Combine) -> Written:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``.
 
         Swapping folders is not atomic, so the new partitions first go to a journal. A merge that
-        stops half way is finished from there by the next one, and no stored row is lost. If
+        stops half way is finished from there by the next write, and no stored row is lost. If
         ``combine`` gives the same result when applied twice, so does the merge.
         """
         if not files.exists(self.spark, self.path):
@@ -108,10 +98,24 @@ class PartitionedTable:
         if not pending:
             return Written(0, [])
         rows = read_table(self.spark, self._journal("rows"), self.schema)
-        written = self.overwrite(rows, map(tuple, pending))
+        written = self._publish(rows, map(tuple, pending))
         files.write_json(self.spark, self._journal("pending.json"), [])
         return written
 
+    def _publish(self, rows: DataFrame, partitions: Iterable[Partition]) -> Written:
+        observation = Observation()
+        observed = clustered(rows.select(*self.schema.names), self.partition_by).observe(
+            observation, F.count("*").alias("n_rows"), self._partition_values().alias("values")
+        )
+        writer = observed.write.partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+
+        seen = observation.get
+        filled = sorted(self.partition(*values) for values in seen["values"])
+        for partition in set(partitions).difference(filled):
+            self._empty(partition)
+        return Written(seen["n_rows"], filled)
+
     def _partition_values(self) -> Column:
         return F.collect_set(F.struct(*self.partition_by))
 

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from footfall.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may get a temporary one instead."""
@@ -29,10 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a fresh folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/footfall-{label}-{uuid.uuid4().hex}"
-    files.make_transient_folder(spark, folder)
-    return folder
+    """Make a fresh folder in the shared one. It lasts as long as its :func:`scope`, if it has one.
+
+    Otherwise it lasts until the application ends, because lazy frames may still read from it.
+    """
+    path = f"{shared_folder(spark)}/footfall-{label}-{uuid.uuid4().hex}"
+    folder = files.TransientFolder(spark, path)
+    if cleanup := _open_scope.get():
+        cleanup.callback(folder.remove)
+    return path
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, when the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_open_scope.reset, _open_scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -23,12 +23,16 @@ def read_table(spark: SparkSession, table: Table, schema: StructType) -> DataFra
 
 def replace_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> int:
     """Replace a table with ``rows`` and return their number."""
-    return _write(rows, table, "overwrite", partition_by)
+    if isinstance(table, DatabaseTable):
+        return table.replace(rows)
+    return _write_parquet(rows, table, "overwrite", partition_by)
 
 
 def append_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> int:
     """Add ``rows`` to a table, keeping what it holds, and return their number."""
-    return _write(rows, table, "append", partition_by)
+    if isinstance(table, DatabaseTable):
+        return table.append(rows)
+    return _write_parquet(rows, table, "append", partition_by)
 
 
 def append_predictions(predictions: DataFrame, table: Table) -> int:
@@ -65,9 +69,7 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _write(rows: DataFrame, table: Table, mode: str, partition_by: Sequence[str]) -> int:
-    if isinstance(table, DatabaseTable):
-        return table.write(rows, mode)
+def _write_parquet(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> int:
     rows, count = counted(clustered(rows, partition_by))
-    rows.write.option("partitionOverwriteMode", "static").parquet(table, mode, list(partition_by))
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
     return count()

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions import clock
 from footfall.schemas import DATE, LONG, declare
-from footfall.sources import files
+from footfall.sources import files, scratch
 from footfall.sources.partitioned import PartitionedTable
 
 
@@ -41,9 +41,14 @@ def drain(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Call ``apply(batch, batch_id)`` on all that is new since the checkpoint in ``folder``."""
+
+    def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope():
+            apply(batch, batch_id)
+
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(apply)
+        .foreachBatch(apply_and_clean_up)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -85,7 +85,7 @@ def test_a_late_reading_revises_only_its_neighbours(spark, land, tmp_path, monke
 
     before, landing = files_of_other_days(), land([reading("2022-04-10", 60)])
     # The third write is that of the series, after the archive and the calendar.
-    stop_at_call(monkeypatch, PartitionedTable, "overwrite", call=3)
+    stop_at_call(monkeypatch, PartitionedTable, "_publish", call=3)
     with pytest.raises(StreamingQueryException, match="Stop"):
         job.run(landing)
 
