@@ -11,6 +11,16 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _locate_plain(spark: SparkSession, path: str):
+    """Without Hadoop's local checksum files, which a stop or an edit by hand would leave stale."""
+    system, located = _locate(spark, path)
+    if system.getUri().getScheme() != "file":
+        return system, located
+    plain = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+    plain.initialize(system.getUri(), system.getConf())
+    return plain, located
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, located = _locate(spark, path)
@@ -41,7 +51,7 @@ class TransientFolder:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write ``value`` as one JSON file, in place of any earlier one."""
-    system, located = _locate(spark, path)
+    system, located = _locate_plain(spark, path)
     stream = system.create(located, True)
     try:
         stream.write(json.dumps(value).encode())
@@ -51,7 +61,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a JSON file, or ``None`` if it is absent or a stop left it half written."""
-    system, located = _locate(spark, path)
+    system, located = _locate_plain(spark, path)
     if not system.exists(located):
         return None
     stream = system.open(located)

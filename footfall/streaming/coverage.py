@@ -35,10 +35,11 @@ _REPORTS = declare(DEVICE_KEY, datetime=TIMESTAMP, too_late=BOOLEAN)
 
 
 class ReportingCoverage:
-    """Counts the readings that arrive within the days that daily runs fetch again.
+    """Count the gates that report in each period, leaving out readings that come too late.
 
-    Lateness is judged row by row from ``received_at``. A watermark would make the result depend on
-    batch borders, and one reading dated far ahead would make it drop all that follow.
+    The limit is the span that daily runs fetch again, judged row by row from ``received_at``. A
+    watermark would make the result depend on batch borders, and one reading dated far ahead would
+    make it drop all that follow.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = HISTORY_DAYS):

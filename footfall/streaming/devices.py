@@ -28,7 +28,10 @@ def with_shard(rows: DataFrame) -> DataFrame:
 
 
 class DeviceStatus:
-    """A stateful aggregate with one small entry per device; a batch emits those it changed."""
+    """Keep each gate's latest counters as readings land.
+
+    This is a stateful aggregate with one small entry per device; a batch emits those it changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder

@@ -33,7 +33,10 @@ _PAGE_VERSIONS = declare(PAGE_KEY, page_block=LONG, fetched_at=TIMESTAMP, respon
 
 
 class FeedIngest:
-    """A newer good response replaces its page's rows; an older one, arriving later, does not."""
+    """Keep the raw readings table current as feed responses land.
+
+    A newer good response replaces its page's rows; an older one, arriving later, does not.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name, schema, partition_by) -> PartitionedTable:

@@ -27,8 +27,9 @@ _ARRIVALS = declare(CLEAN_READINGS, PREDICTIONS)
 
 
 class LiveMonitoring:
-    """Either side may come first: a group's day is measured anew whenever a row for it lands.
+    """Keep each group's daily error current as readings and predictions land.
 
+    Either side may come first: a group's day is measured anew whenever a row for it lands.
     A stream-stream join cannot do this, since a late reading changes actuals already emitted.
     """
 

@@ -12,7 +12,10 @@ from footfall.streaming.runner import Landing, drain
 
 
 class LatestPredictions:
-    """The highest run wins, then its greatest value, whichever arrives first."""
+    """Keep one current forecast per group and time as predictions land.
+
+    The highest run wins, then its greatest value, whichever arrives first.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder

@@ -22,7 +22,10 @@ from footfall.streaming.runner import Archive, Landing, drain
 
 
 class LiveSeries:
-    """A batch recomputes only the days of groups that it changes, however late its readings are."""
+    """Keep the ridership series current as readings land.
+
+    A batch recomputes only the days of groups that it changes, however late its readings are.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
