@@ -79,8 +79,8 @@ class TrainingSet:
 
     A cell stands for all rows that fall in the same bin of every input: its ``weight`` is their
     number and its ``label`` their mean. A tree cannot tell such rows apart, so under squared error
-    the cells give the very splits and leaves that the rows would. Every row counts, yet the bins
-    bound the cells, and the hundred or so passes of a fit do not grow with the data.
+    the cells give the very splits and leaves that the rows would. Every row counts, yet the
+    hundred or so passes of a fit run over cells alone, whose number levels off as the data grows.
     """
 
     encoder: Encoder

@@ -26,8 +26,9 @@ _DAY = declare(request_date=DATE)
 
 
 def raw_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The loaded readings."""
-    return PartitionedTable(spark, f"{folder}/raw", declare(RAW_READINGS, _DAY), _DAY.names)
+    """The loaded readings. They come from files that are already kept by day."""
+    schema = declare(RAW_READINGS, _DAY)
+    return PartitionedTable(spark, f"{folder}/raw", schema, _DAY.names, rebalance=False)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> PartitionedTable:

@@ -28,13 +28,15 @@ class Written:
 class PartitionedTable:
     """A Parquet table that any tool can read, partitioned by non-null days or whole numbers.
 
-    Only one job may merge into a table at a time.
+    Only one job may merge into a table at a time. Writes gather each partition's rows first; turn
+    ``rebalance`` off where they arrive that way, to save the shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str]
+    rebalance: bool = True
 
     @staticmethod
     def partition(*values: object) -> Partition:
@@ -104,7 +106,8 @@ class PartitionedTable:
 
     def _publish(self, rows: DataFrame, partitions: Iterable[Partition]) -> Written:
         observation = Observation()
-        observed = clustered(rows.select(*self.schema.names), self.partition_by).observe(
+        rows = rows.select(*self.schema.names)
+        observed = (clustered(rows, self.partition_by) if self.rebalance else rows).observe(
             observation, F.count("*").alias("n_rows"), self._partition_values().alias("values")
         )
         writer = observed.write.partitionBy(*self.partition_by)

@@ -74,14 +74,22 @@ class FeedIngest:
         self.rejected_responses.overwrite(responses.where(~is_good).withColumn("reason", reason))
 
         good = responses.where(is_good)
-        touched = self._pages.merge(good.select(*_PAGE_VERSIONS.names), _newest_versions)
-        current = good.join(self._pages.read(touched.partitions), _PAGE_VERSIONS.names, "left_semi")
+        current = good.join(self._register(good), _PAGE_VERSIONS.names, "left_anti")
         records, unreadable = feed.explode_records(current), feed.has_unreadable_date()
         self.rejected_records.overwrite(records.where(unreadable))
         self._readings.replace_keys(
             current.select(*PAGE, "page_block"), feed.to_raw_readings(records.where(~unreadable))
         )
 
+    def _register(self, good: DataFrame) -> DataFrame:
+        """Enter good responses in the page table, and return those that a newer one supersedes.
+
+        They are usually few. Stored with a known size, they are joined without shuffling records.
+        """
+        landed = good.select(*_PAGE_VERSIONS.names)
+        newest = self._pages.read(self._pages.merge(landed, _newest_versions).partitions)
+        return materialize(landed.join(newest, landed.columns, "left_anti"), "superseded")
+
 
 def _newest_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return (

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import features, quality, readings, series, splits
+from footfall.operators import demand, features, quality, readings, series, splits
 from footfall.schemas import SERIES
 from tests.support import assert_same_rows, at, reading, rows_of
 
@@ -74,6 +74,19 @@ def test_a_counter_that_returns_to_a_value_is_stuck_twice(frame):
     assert rows_of(stuck, "n_readings", "entries") == [(7, 5), (8, 5)]
 
 
+def test_a_shift_needs_most_of_the_week_to_move(frame):
+    weeks = {
+        "risen": [100] * 42 + [130] * 42,
+        "fallen": [100] * 42 + [70] * 42,
+        "steady": [100] * 42 + [110] * 42,
+        "one crowded day": [100] * 78 + [900] * 6,
+    }
+    rows = [row for name, values in weeks.items() for row in regular_series(values, name)]
+    shifts = demand.level_shifts(frame(rows, SERIES))
+    assert rows_of(shifts.where("shifted"), "group_key") == [("fallen",), ("risen",)]
+    assert rows_of(series.one_group(shifts, "risen"), "n_slots", "ratio") == [(42, 1.3)]
+
+
 def test_features_are_null_until_their_rows_exist(frame):
     result = features.train_features(frame(regular_series(range(1, 51)), SERIES))
     assert in_time_order(result, "entries_4h_last_day")[5:7] == [None, 1]
