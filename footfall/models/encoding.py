@@ -17,8 +17,8 @@ GROUP_LEVELS = declare(group_key=TEXT, n_rows=LONG, level=DOUBLE)
 
 # MLlib rejects missing values. This bin lies below all others, so a tree can split it off.
 _MISSING = -1e9
-# Each bin of ridership is about a fifth wider than the last, from a width of two people at zero.
-_BINS_PER_LOG_UNIT = 5
+# Each bin of ridership is about a tenth wider than the last, from a width of one person at zero.
+_BINS_PER_LOG_UNIT = 10
 _LINEAR_BELOW = 10
 
 
