@@ -23,7 +23,8 @@ def stage_row_counts(raw: DataFrame) -> DataFrame:
 
     The readings are differenced once; every later count comes from totals per group and time.
     """
-    per_slot = counter_deltas(raw).groupBy(*SLOT).agg(
+    deltas = counter_deltas(raw)
+    per_slot = deltas.groupBy(*SLOT).agg(
         F.count("*").alias("usable"),
         F.count("ridership").alias("differenced"),
         F.count_if(is_kept()).alias("kept"),

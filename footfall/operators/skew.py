@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: the rows from which a key is hot, and the input size below which none can be.
+# Session settings: the rows from which a key is hot, and the input size not worth searching.
 HOT_KEY_ROWS = "spark.footfall.skew.hotKeyRows"
 SMALL_INPUT_BYTES = "spark.footfall.skew.smallInputBytes"
 _DEFAULTS = {HOT_KEY_ROWS: 500_000, SMALL_INPUT_BYTES: 16 * 1024 * 1024}

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.operators import skew
 from footfall.queries.dataset import table_path
 from footfall.schemas import FEED_RESPONSES, RECEIVED_READINGS
 from footfall.sources.partitioned import PartitionedTable
@@ -52,17 +53,32 @@ def land(tmp_path):
     return add
 
 
+def deliver(data_dir: str, table: str, folder: Path, shares: list[tuple]) -> Landing:
+    """Land a table as one file, and so one batch, per share of its rows."""
+    rows = pq.read_table(table_path(data_dir, table))
+    (folder / table).mkdir()
+    for number, (start, end) in enumerate(shares):
+        file = folder / table / f"{number}.parquet"
+        pq.write_table(rows[int(start * len(rows)) : int(end * len(rows))], file)
+        os.utime(file, (number + 1, number + 1))
+    return Landing(str(folder / table), files_per_batch=1)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_ridership_series", "stream_reporting_coverage", "stream_monitoring"]
+)
+def test_later_batches_take_the_routes_for_hot_keys(spark, odd_dir, tmp_path, configure, name):
+    configure(skew.SMALL_INPUT_BYTES, 0)
+    configure(skew.HOT_KEY_ROWS, 5)
+    kind, tables = JOBS[name]
+    sources = [deliver(odd_dir, table, tmp_path, [(0.0, 0.9), (0.9, 1.0)]) for table in tables]
+    assert_matches_sql(kind(spark, str(tmp_path / "job")).run(*sources), name, odd_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_is_applied_twice_counts_once(spark, odd_dir, tmp_path, name):
     kind, tables = JOBS[name]
-    for table in tables:
-        rows = pq.read_table(table_path(odd_dir, table))
-        (tmp_path / table).mkdir()
-        for number, (start, end) in enumerate(DELIVERIES):
-            file = tmp_path / table / f"{number}.parquet"
-            pq.write_table(rows[int(start * len(rows)) : int(end * len(rows))], file)
-            os.utime(file, (number + 1, number + 1))
-    sources = [Landing(str(tmp_path / table), files_per_batch=1) for table in tables]
+    sources = [deliver(odd_dir, table, tmp_path, DELIVERIES) for table in tables]
 
     class StopsBeforeCommit(kind):
         def apply(self, batch, batch_id):
