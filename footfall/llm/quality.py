@@ -57,7 +57,9 @@ class ByteNetwork(NamedTuple):
         table = self._symbol_table()
         return np.array([self._top(self._pool(text, table)[0])[1] for text in texts], np.float64)
 
-    def gradient(self, texts: list[bytes], labels: np.ndarray, weights: np.ndarray) -> "ByteNetwork":
+    def gradient(
+        self, texts: list[bytes], labels: np.ndarray, weights: np.ndarray
+    ) -> "ByteNetwork":
         """The gradient of the mean log loss. It flows only through each filter's best window."""
         table = self._symbol_table()
         peaks, symbols = map(np.stack, zip(*(self._pool(text, table) for text in texts)))
@@ -98,7 +100,7 @@ class ByteNetwork(NamedTuple):
 
 
 def train_network(
-    examples: Examples, steps: int = 600, batch_size: int = 16, rate: float = 0.03, seed: int = 0
+    examples: Examples, steps: int = 800, batch_size: int = 16, rate: float = 0.06, seed: int = 0
 ) -> ByteNetwork:
     """Fit a network with Adam and a falling step size. Without examples it predicts 0.5."""
     random = np.random.default_rng(seed)
@@ -110,8 +112,9 @@ def train_network(
         embedding=random.normal(scale=0.02, size=(256, CHANNELS)),
         echo=random.normal(scale=0.5, size=CHANNELS),
         filters=filters / FILTER_BYTES,
-        thresholds=np.ones(FILTERS),
-        head=np.zeros(FILTERS),
+        # Every filter starts out as a silent detector of flaws: one bad stretch spoils a text.
+        thresholds=np.full(FILTERS, 3.0),
+        head=np.full(FILTERS, -1.0 if examples.texts else 0.0),
         bias=np.zeros(()),
     )
     network = ByteNetwork(*(values.astype(np.float32) for values in start))

@@ -19,7 +19,8 @@ def junk(seed):
 
 @pytest.fixture(scope="module")
 def network():
-    texts = [f"{prose(-n, 60)} {junk(n)}" for n in range(60)] + [prose(n, 10 * n) for n in range(60)]
+    texts = [f"{prose(-n, 60)} {junk(n)}" for n in range(60)]
+    texts += [prose(n, 10 * n) for n in range(60)]
     return train_network(Examples(texts, np.repeat([0, 1], 60), np.ones(120)))
 
 
@@ -44,7 +45,9 @@ def test_gradients_agree_with_finite_differences(name):
     slope = getattr(network.gradient(encoded, labels, np.ones(2)), name)
 
     def loss(step):
-        moved = network._replace(**{name: getattr(network, name) + step * slope / np.linalg.norm(slope)})
+        moved = network._replace(
+            **{name: getattr(network, name) + step * slope / np.linalg.norm(slope)}
+        )
         return -np.log(np.abs(1 - labels - moved.predict(encoded))).mean()
 
     assert (loss(1e-3) - loss(-1e-3)) / 2e-3 == pytest.approx(np.linalg.norm(slope), rel=0.02)
