@@ -1,8 +1,8 @@
 """Restoring disguised words with a noisy-channel model.
 
 A writer who wants to slip past a filter swaps letters for look-alikes, spaces them out or repeats
-them. Each such word becomes a lattice of what may have been meant, every choice with the cost of its
-disguise, and Viterbi decoding finds the path that a character language model likes best.
+them. Each such word becomes a lattice of what may have been meant, every choice with the cost of
+its disguise, and Viterbi decoding finds the path that a character language model likes best.
 """
 
 import itertools
@@ -25,7 +25,7 @@ LOOKALIKES = {
     **{"а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x"},
 }
 # What each disguise costs, in nats. A digit that is left among letters is a surprise of its own.
-SWAP_COST, DOUBLING_COST, JOIN_COST, DIGIT_COST = 2.0, 4.0, 0.5, 5.0
+SWAP_COST, DOUBLING_COST, JOIN_COST, DIGIT_COST = 2.0, 7.0, 0.5, 5.0
 
 # The model tells apart the gap between words, a to z, and 13 classes of all other letters.
 ORDER, SYMBOLS, _GAP = 4, 40, 0
@@ -68,7 +68,8 @@ def count_grams(docs: DataFrame, text_column: str = "text") -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch([seen, counts[seen]], ["gram", "count"])
 
-    partial = docs.select(text_of(text_column).alias("text")).mapInArrow(count, "gram long, count long")
+    texts = docs.select(text_of(text_column).alias("text"))
+    partial = texts.mapInArrow(count, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(SYMBOLS**ORDER)
     counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()

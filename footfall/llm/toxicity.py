@@ -1,8 +1,8 @@
 """Scoring toxicity on text whose disguises have been undone.
 
-Texts are first restored by :mod:`footfall.llm.deobfuscation`. A logistic model then weighs the *cues*
-in them: whole words, beginnings and endings that labelled toxic texts favour. No word list is built
-in. Cues only ever raise the score, so padding a text with harmless words hides little.
+Texts are first restored by :mod:`footfall.llm.deobfuscation`. A logistic model then weighs the
+*cues* in them: whole words, beginnings and endings that labelled toxic texts favour. No word list
+is built in. Cues only ever raise the score, so padding a text with harmless words hides little.
 """
 
 from collections import Counter
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +21,13 @@ from footfall.llm.expressions import text_of
 from footfall.llm.labelled import Examples, probability, sample_examples
 
 _AFFIX_LETTERS = range(3, 9)
-_MAX_CUES = 400
+_MAX_CUES = 1000
+_TELLING_REPEATS = 8
 # How strongly a cue must lean towards toxic texts, as a log-likelihood ratio.
 _MIN_EVIDENCE = 7.0
-_PENALTY = 0.2
-_SWEEPS = 200
+_PENALTY = 0.05
+_SWEEPS = 60
+_SKETCH_WORDS, _MIN_SKETCHED_WORDS = 4, 30
 
 
 class _CueCounter:
@@ -40,7 +43,7 @@ class _CueCounter:
         """The damped count of each cue."""
         hits = self._automaton.iter(f" {restored} ") if self._size else ()
         numbers = np.fromiter((number for _, number in hits), np.int64)
-        return np.log1p(np.bincount(numbers, minlength=self._size))
+        return np.log1p(np.minimum(np.bincount(numbers, minlength=self._size), _TELLING_REPEATS))
 
 
 @dataclass(frozen=True)
@@ -104,14 +107,21 @@ def _cues_of(word: str) -> list[str]:
 
 def _choose_cues(restored: Sequence[str], labels: np.ndarray) -> list[str]:
     """The cues that toxic texts favour most, among their distinct words."""
-    words = Counter(), Counter()
-    for text, label in set(zip(restored, labels)):
-        words[label].update(set(text.split()))
+    words, sketches = (Counter(), Counter()), set()
+    for text, label in zip(restored, labels):
+        distinct = set(text.split())
+        # Near copies count once, or every word of a much-copied toxic text would pass for a cue.
+        sketch = label, *sorted(map(xxhash.xxh32_intdigest, distinct))[:_SKETCH_WORDS]
+        if sketch not in sketches or len(distinct) < _MIN_SKETCHED_WORDS:
+            sketches.add(sketch)
+            words[label].update(distinct)
     toxic = Counter()
     for word, count in words[1].items():
         for cue in _cues_of(word):
             toxic[cue] += count
-    clean = {cue: 0 for cue, count in toxic.items() if count > 1}
+    # A cue that only ever occurs within one longer cue adds nothing but false alarms.
+    implied = {part for cue in toxic for part in (cue[1:], cue[:-1]) if toxic[part] == toxic[cue]}
+    clean = {cue: 0 for cue, count in toxic.items() if count > 1 and cue not in implied}
     for word, count in words[0].items():
         for cue in _cues_of(word):
             if cue in clean:

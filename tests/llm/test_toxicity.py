@@ -20,7 +20,9 @@ def model(spark):
     rng, rows = random.Random(0), []
     for n in range(400):
         words = rng.choices(POLITE, k=30) + rng.choices(INSULTS, k=2 * (n % 4 == 0))
-        rows.append({"doc_id": n, "text": " ".join(rng.sample(words, len(words))), "label": n % 4 == 0})
+        rows.append(
+            {"doc_id": n, "text": " ".join(rng.sample(words, len(words))), "label": n % 4 == 0}
+        )
     docs = small_frame(spark, rows, StructType.fromDDL("doc_id long, text string, label boolean"))
     return fit_toxicity(docs, docs)
 
@@ -45,7 +47,8 @@ def test_disguises_are_undone_and_plain_words_stay(model, disguised, restored):
 def test_disguised_insults_score_like_plain_ones_wherever_they_stand(model, table):
     texts = ["you stupid idiot", "you $tuuupid 1 d 1 0 t", f"{LONG_TEXT} stupid idiot"]
     texts += ["you are very kind", LONG_TEXT]
-    scores = [score for _, score in rows_of(score_toxicity(table(enumerate(texts)), model), "doc_id", "score")]
+    scored = score_toxicity(table(enumerate(texts)), model)
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
     assert scores[0] == scores[1] == scores[2] > 0.9 and max(scores[3:]) < 0.1
 
 
