@@ -186,7 +186,7 @@ def _flatten(messages: DataFrame, flattener: Flattener, segment_turns: int) -> D
 
 
 def _lay_out(parts: DataFrame) -> DataFrame:
-    """Add each part's ``piece`` of the formatted text, and the ``start`` and ``end`` of its body."""
+    """Add each part's ``piece`` of the output, and the ``start`` and ``end`` of its body."""
     so_far = (
         Window.partitionBy(*_SEGMENT)
         .orderBy("message", "place")

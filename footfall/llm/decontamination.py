@@ -170,7 +170,8 @@ class _SeedIndex:
 
         # A phrase that many items share, such as an instruction, is that much less telling.
         _, same, copies = np.unique(keys, return_inverse=True, return_counts=True)
-        chances = shares[items.codes[starts[:, None] + np.arange(length)]].prod(axis=1) * copies[same]
+        grams = items.codes[starts[:, None] + np.arange(length)]
+        chances = shares[grams].prod(axis=1) * copies[same]
         ranks = np.argsort(np.lexsort((chances, owners))) - np.searchsorted(owners, owners)
         rare = (chances <= sensitivity.max_seed_chance) | (2 * ranks < np.bincount(owners)[owners])
 

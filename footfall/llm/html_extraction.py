@@ -1,7 +1,7 @@
 """Extracting the main text of web pages by comparing each with its nearest neighbours by URL.
 
-Pages next to each other in the URL order of one host share their template. So each page's lines
-are aligned with those of its neighbours by longest common subsequence, and shared lines are deleted.
+Pages next to each other in the URL order of one host share their template. So each page's lines are
+aligned with those of its neighbours by longest common subsequence, and shared lines are deleted.
 Two guards keep that from eating the article:
 
 * A neighbour that shares most of the article is a copy of the page, and says nothing about it.
@@ -46,10 +46,11 @@ _EXTRACT = pa.struct({"text": pa.string(), "n_shared": pa.int64(), "n_marked": p
 def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     """The main text of each page (``page_id``, ``url``, ``html``), a block to a line.
 
-    A page is compared with the ``reach`` pages before and after it on its host. Returns ``page_id``,
-    ``url``, ``text``, ``n_shared`` (lines deleted as shared) and ``n_marked`` (further lines dropped
-    for their markup) for every row; other columns are ignored. Pages are parsed before the one
-    shuffle, and a huge host spreads over many tasks without changing anyone's neighbours.
+    A page is compared with the ``reach`` pages before and after it on its host. Returns
+    ``page_id``, ``url``, ``text``, ``n_shared`` (lines deleted as shared) and ``n_marked`` (further
+    lines dropped for their markup) for every row; other columns are ignored. Pages are parsed
+    before the one shuffle, and a huge host spreads over many tasks without changing anyone's
+    neighbours.
 
     A null page has an empty text. A page without a host has no neighbours. Pages with the same URL
     are ordered by id, and repeated rows each stay. An empty table gives no rows.
@@ -88,7 +89,7 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
 
 
 def main_text(lines: Sequence[Line], neighbours: Sequence[Sequence[int]]) -> tuple[str, int, int]:
-    """A page's text given its neighbours' signatures, and the lines lost as shared and as marked."""
+    """A page's text given its neighbours' signatures, and its shared and its marked lines."""
     signatures = [line.signature for line in lines]
     shared = [set(common_subsequence(signatures, other)) for other in neighbours]
     top_zone = max([PLAIN, *(line.zone for line in lines)])

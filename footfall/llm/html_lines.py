@@ -47,7 +47,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Line(NamedTuple):
-    """A block of text. ``signature`` hashes it with its path of tags; ``box`` numbers its container."""
+    """A block of text. ``signature`` hashes it with its tags; ``box`` numbers its container."""
 
     text: str
     signature: int
@@ -153,7 +153,8 @@ class _LineReader(HTMLParser):
             block = self._stack[-1]
             is_menu = not self._has_unlinked_text and block.zone != ARTICLE
             signature = xxhash.xxh3_64_intdigest(text, block.path) >> 1
-            self.lines.append(Line(text, signature, FURNITURE if is_menu else block.zone, block.box))
+            zone = FURNITURE if is_menu else block.zone
+            self.lines.append(Line(text, signature, zone, block.box))
         self._pieces, self._has_unlinked_text = [], False
 
     def _push(self, element: _Element) -> None:

@@ -25,9 +25,9 @@ def sample_examples(
     """Draw at most ``max_rows`` documents and ``max_bytes`` of text, half for each label.
 
     Both frames have a ``doc_id``, and ``labels`` has a ``label``. Rows with a null id, or a label
-    other than 0 or 1, are left out. A repeated id counts once, with its highest label and last text.
-    The draw goes by a hash of the id, so it does not depend on order or partitioning. Only the
-    drawn texts are shuffled.
+    other than 0 or 1, are left out. A repeated id counts once, with its highest label and last
+    text. The draw goes by a hash of the id, so it does not depend on order or partitioning. Only
+    the drawn texts are shuffled.
     """
     texts = docs.select("doc_id", text_of(text_column).alias("text"))
     known = (

@@ -24,8 +24,8 @@ _ONE_COPY = 1 << 24
 def fixed_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
     """Weights by the name of the source; ``default`` for all others and the null source."""
     table = F.create_map(*[F.lit(part) for name, w in weights.items() for part in (name, float(w))])
-    weight = F.coalesce(F.try_element_at(table.cast("map<string,double>"), "source"), F.lit(default))
-    return lambda sources: sources.withColumn("weight", weight)
+    named = F.try_element_at(table.cast("map<string,double>"), "source")
+    return lambda sources: sources.withColumn("weight", F.coalesce(named, F.lit(default)))
 
 
 def cycling_weights(cycle: Sequence[float]) -> Weights:

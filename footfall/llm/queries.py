@@ -40,7 +40,7 @@ def sql_definition(name: str) -> str:
 
 @dataclass(frozen=True)
 class Holdout:
-    """A column of ``labels``, and the one of ``folds`` by CRC-32 of the id that is never learned."""
+    """A column of ``labels``, and the fold, by CRC-32 of the id, that is never learned from."""
 
     label: str
     folds: int

@@ -31,7 +31,7 @@ class Selection:
         return self._rows.join(rejected, "doc_id", "left_anti").select("row.*")
 
     def repeated(self, plan: DataFrame, copies: Column) -> DataFrame:
-        """Each row as often as ``plan`` says, numbered from 1 in ``copy``, in place of any such column."""
+        """Each row as often as ``plan`` says, numbered from 1 in a new or replaced ``copy``."""
         counts = plan.groupBy("doc_id").agg(F.sum(copies).alias("copies")).where("copies > 0")
         return (
             self._once(self._rows.join(counts, "doc_id"))

@@ -156,7 +156,7 @@ def _spanning_forest(
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     bits, roots = fingerprints.view(np.uint64), np.arange(len(nodes))
     rows, cell_ends = np.arange(len(cells)), np.searchsorted(cells, cells, side="right")
-    # All cells at once: compare every row with the one 1, 2, ... places on, while that is in its cell.
+    # All cells at once: compare each row with the one 1, 2, ... places on in its cell.
     for gap in itertools.count(1):
         rows = rows[rows + gap < cell_ends[rows]]
         if not len(rows):

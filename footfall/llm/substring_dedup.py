@@ -3,8 +3,8 @@
 A repeat of ``2b - 1`` words covers a whole one of the ``b``-word blocks that a document divides
 into, wherever it starts. So only those blocks are indexed:
 
-1. **Probe.** Every rolling window of ``b`` words is looked up in the index. A block that is hit from
-   anywhere but its own place is an *anchor*. Most text has none and takes no further part.
+1. **Probe.** Every rolling window of ``b`` words is looked up in the index. A block that is hit
+   from anywhere but its own place is an *anchor*. Most text has none, and is done with.
 2. **Extend.** Each anchor is grown left and right to the minimum length in every way possible, and
    equal extensions find the earliest document that holds them. No two documents are ever paired, so
    a passage in a billion documents costs no more for each than a passage in two.
@@ -71,9 +71,9 @@ def remove_repeats(
 
     def shards() -> GroupedData:
         # All three uses have the same plan, so Spark shuffles the texts once and reads them thrice.
-        rows = docs.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("doc_id", "text")
+        rows = docs.select(F.col(id_column).cast("long"), text_of(text_column))
         part = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(search.parts))
-        return by_part(rows.withColumn("part", part))
+        return by_part(rows.toDF("doc_id", "text").withColumn("part", part))
 
     def in_buckets(step: Callable, packets: DataFrame) -> DataFrame:
         return by_part(packets).applyInArrow(lambda part, rows: step(part, rows), _PACKETS)
@@ -83,7 +83,8 @@ def remove_repeats(
         return together.applyInArrow(lambda part, own, rows: step(part, own, rows), schema)
 
     windows = shards().applyInArrow(lambda part, own: search.send_windows(part, own), _PACKETS)
-    extensions = in_shards(search.extend_anchors, in_buckets(search.probe_blocks, windows), _PACKETS)
+    anchors = in_buckets(search.probe_blocks, windows)
+    extensions = in_shards(search.extend_anchors, anchors, _PACKETS)
     return in_shards(search.cut, in_buckets(search.find_earliest, extensions), _RESULT)
 
 

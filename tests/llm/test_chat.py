@@ -32,7 +32,9 @@ def test_attachments_become_numbered_placeholders_outside_the_loss(messages):
     photo = {"type": "image", "uri": "cat.png", "width": 56, "height": 57}
     sound = {"type": "audio", "uri": "purr.wav", "seconds": 1.5}
     papers = [{"type": "document", "uri": "a.pdf", "pages": 2}, {"type": "video", "uri": "b.mp4"}]
-    rows = [(1, 1, "assistant", [*said("é😀"), sound]), (1, 0, "user", [photo, *said("Who?"), *papers])]
+    rows = [
+        (1, 1, "assistant", [*said("é😀"), sound]), (1, 0, "user", [photo, *said("Who?"), *papers])
+    ]
     chat = format_chats(messages(rows)).first()
 
     assert chat.formatted == (
@@ -40,7 +42,8 @@ def test_attachments_become_numbered_placeholders_outside_the_loss(messages):
         "<|turn|>assistant<|content|>é😀\n<|audio_4|></s>"
     )
     assert [chat.formatted[span.start : span.end] for span in chat.loss_spans] == ["é😀"]
-    assert [(chat.formatted[a.start : a.end], a.turn, a.uri, a.tokens) for a in chat.attachments] == [
+    found = [(chat.formatted[a.start : a.end], a.turn, a.uri, a.tokens) for a in chat.attachments]
+    assert found == [
         ("<|image_1|>", 0, "cat.png", 6),
         ("<|document_2|>", 0, "a.pdf", 512),
         ("<|document_3|>", 0, "b.mp4", 256),
@@ -54,7 +57,11 @@ def test_hostile_texts_and_roles_come_back_exactly(messages, table):
     rng = random.Random(0)
     texts = ["".join(rng.choices(atoms, k=rng.randrange(9))) for _ in range(2000)]
     turns = [[(text[::-1], text), ("assistant", text), (text, "")] for text in texts]
-    rows = [(n, at, role, said(text)) for n, own in enumerate(turns) for at, (role, text) in enumerate(own)]
+    rows = [
+        (n, at, role, said(text))
+        for n, own in enumerate(turns)
+        for at, (role, text) in enumerate(own)
+    ]
     expected = [
         (n, 0, [{"role": role, "text": text} for role, text in own], [texts[n]])
         for n, own in enumerate(turns)
@@ -67,7 +74,9 @@ def test_hostile_texts_and_roles_come_back_exactly(messages, table):
 
 def test_a_long_conversation_is_cut_into_segments_that_lose_nothing(messages):
     rows = [(1, turn, "assistant", said(str(turn))) for turn in range(25)]
-    segments = rows_of(read_back(format_chats(messages(rows), segment_turns=10)), "segment", "trained")
+    segments = rows_of(
+        read_back(format_chats(messages(rows), segment_turns=10)), "segment", "trained"
+    )
     assert [len(trained) for _, trained in segments] == [10, 10, 5]
     assert [text for _, trained in segments for text in trained] == list(map(str, range(25)))
 

@@ -5,7 +5,7 @@ import pytest
 
 from footfall.llm.decontamination import find_leaks, flag_contaminated, smith_waterman
 from tests.llm.corpus import LONG_TEXT, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
 

@@ -21,7 +21,9 @@ def test_what_full_sources_cannot_take_goes_to_the_others(table):
     sizes = {"Z": 10, "a": 90, "é": 400, None: 500}
     docs = table([(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())], SCHEMA)
     plan = mix_sources(docs, cycling_weights([5, 2, 1]), budget=0.98)
-    assert_same_rows(plan.select("source", "target"), [("Z", 20), ("a", 180), ("é", 130), (None, 650)])
+    assert_same_rows(
+        plan.select("source", "target"), [("Z", 20), ("a", 180), ("é", 130), (None, 650)]
+    )
 
 
 def test_each_source_comes_within_one_document_of_its_target(skewed):
@@ -48,7 +50,9 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitioning(skewed, configure)
 
 def test_odd_documents_and_none_at_all(odd_docs):
     plan = mix_sources(odd_docs, cycling_weights([1]), budget=9)
-    expected = [(doc_id, len((text or "").encode().split()), 2) for doc_id, text, _ in ODD_DOCUMENTS]
+    expected = [
+        (doc_id, len((text or "").encode().split()), 2) for doc_id, text, _ in ODD_DOCUMENTS
+    ]
     assert_same_rows(plan.select("doc_id", "size", "copies"), expected)
     wordless = mix_sources(odd_docs.where("doc_id IN (1, 2)"), cycling_weights([1]))
     assert rows_of(wordless, "target", "copies") == [(0, 0), (0, 0)]

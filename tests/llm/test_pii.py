@@ -35,7 +35,9 @@ def by_plain_rules(text):
 @pytest.fixture
 def spans_of(table):
     def find(texts, **options):
-        found = dict(rows_of(find_personal_data(table(enumerate(texts)), **options), "doc_id", "spans"))
+        found = dict(
+            rows_of(find_personal_data(table(enumerate(texts)), **options), "doc_id", "spans")
+        )
         return [[tuple(span.values()) for span in found[at]] for at in range(len(texts))]
 
     return find
@@ -70,7 +72,9 @@ def test_context_decides_weak_spans_and_only_adjusts_strong_ones(spans_of):
 
 
 def test_long_runs_and_very_many_spans(spans_of):
-    runs, many = spans_of(["1 " * 100_000 + "a" * 200_000 + " b@c" + ".d" * 50_000, "é@ a@b.c " * 30_000])
+    runs, many = spans_of(
+        ["1 " * 100_000 + "a" * 200_000 + " b@c" + ".d" * 50_000, "é@ a@b.c " * 30_000]
+    )
     assert [span[:3] for span in runs] == [("email", 400_001, 500_004)]
     assert [span[1] for span in many] == list(range(3, 270_000, 9))
 

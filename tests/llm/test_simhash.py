@@ -48,7 +48,9 @@ def test_a_word_has_one_or_six_nearby_codewords():
 
 @pytest.mark.parametrize("distance", range(5))
 def test_every_pattern_of_flipped_bits_leaves_a_shared_key(distance):
-    flips = [signed(sum(1 << b for b in bits)) for bits in itertools.combinations(range(64), distance)]
+    flips = [
+        signed(sum(1 << b for b in bits)) for bits in itertools.combinations(range(64), distance)
+    ]
     rng = np.random.default_rng(distance)
     for some in np.array_split(np.array(flips), len(flips) // 20_000 + 1):
         origins = rng.integers(-(2**63), 2**63, len(some))
@@ -85,7 +87,9 @@ def test_a_long_shuffled_chain_is_one_component(table):
 def test_an_edited_text_joins_its_original(table):
     text = prose(1, 3000)
     docs = [(9, text), (4, f"{text} and a little more"), (2, prose(2, 3000))]
-    assert rows_of(near_duplicates(table(docs)), "doc_id", "component_id") == [(2, 2), (4, 4), (9, 4)]
+    assert rows_of(near_duplicates(table(docs)), "doc_id", "component_id") == [
+        (2, 2), (4, 4), (9, 4)
+    ]
 
 
 def test_odd_documents_and_none_at_all(odd_docs):

@@ -17,7 +17,9 @@ def by_all_windows(docs, length):
         for at in range(len(words) - length + 1):
             if earliest.setdefault(tuple(words[at : at + length]), doc_id) != doc_id:
                 gone[at : at + length] = [True] * length
-        runs = [list(run) for cut, run in itertools.groupby(range(len(gone)), gone.__getitem__) if cut]
+        runs = [
+            list(run) for cut, run in itertools.groupby(range(len(gone)), gone.__getitem__) if cut
+        ]
         stretches = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = " ".join(word for word, cut in zip(words, gone) if not cut)
         yield doc_id, len(words), sum(gone), stretches, kept
