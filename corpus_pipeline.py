@@ -20,7 +20,7 @@ from footfall.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Repeats are judged alike."""
+    """Drop what a model of the folder's labels finds toxic. Repeats are judged alike."""
     model = fit_toxicity(read(spark, sf_dir, "documents"), TOXICITY.training_labels(spark, sf_dir))
     scored = score_toxicity(docs.select(F.struct("*").alias("row")), model, "row.text")
     return scored.where(F.col("score") < THRESHOLD).select("row.*")
