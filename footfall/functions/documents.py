@@ -1,15 +1,18 @@
 """Strict reading of JSON documents held in a text column."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, MapType
 
-from footfall.schemas import BOOLEAN, TEXT, declare
+from footfall.schemas import TEXT, declare
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A member name that no document can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 # JSON numbers that Spark would print differently: fractions, exponents and negative zero.
 _RESPELLED_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0"
@@ -19,29 +22,34 @@ def parse_document(text: Column, kind: DataType) -> Column:
     """Parse text that must be exactly one JSON value of type ``kind``.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for
-    an array of one. As a member of an enclosing object the text gets neither favour. Keep the
-    result in a column, so that it is parsed once, and unwrap it with :func:`document_value`.
+    an array of one. As a member of an enclosing object the text gets neither favour. That object
+    must have just one more member, the seal, so the text can neither add to it nor close it early.
+    Keep the result in a column, so that it is parsed once, and unwrap it with
+    :func:`document_value`.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"document_closed":true}'))
-    envelope = declare(value=kind, document_closed=BOOLEAN, malformed=TEXT)
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    envelope = declare(**{_SEAL: MapType(TEXT, kind)}, malformed=TEXT)
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"}
     return F.from_json(enclosed, envelope, options)
 
 
 def document_value(parsed: Column) -> Column:
     """The value of a parsed document, or null if any part of it was malformed."""
-    return F.when(parsed["document_closed"] & parsed["malformed"].isNull(), parsed["value"])
+    is_sealed = F.map_keys(parsed[_SEAL]) == F.lit(["value", _SEAL])
+    return F.when(is_sealed & parsed["malformed"].isNull(), parsed[_SEAL]["value"])
 
 
 def was_respelled(text: Column, objects: Column, members: Sequence[str]) -> Column:
     """Whether parsing ``text`` into an array of ``objects`` may have changed a bare number.
 
-    Asked for text, Spark gives ``1e3`` as ``1000.0`` and ``-0`` as ``0``.
+    Asked for text, Spark gives ``1e3`` as ``1000.0``, ``-0`` as ``0`` and ``1e400`` as
+    ``"Infinity"``.
     """
     values = F.concat_ws("|", F.lit(""), *[objects[member] for member in members], F.lit(""))
     # Searching a document costs as much as parsing it, so first look for what such numbers turn
     # into. The point in a timestamp's seconds is no sign of one.
     possible = F.replace(values, F.lit(":00.")).contains(".") | values.contains("|0|")
+    possible |= values.contains("Infinity")
     return possible & text.rlike(rf":\s*+(?:{_RESPELLED_NUMBER})\s*+[,}}]")
 
 

@@ -16,6 +16,7 @@ from footfall.functions.clock import Day
 from footfall.operators import feed
 from footfall.schemas import DATE, FEED_RECORD, FEED_RESPONSES, RAW_READINGS, declare
 from footfall.session import small_frame
+from footfall.sources import scratch
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.progress import Progress
 from footfall.sources.tables import Table, clustered, read_table
@@ -57,15 +58,17 @@ def backfill_feed(
 
     for start in range(0, len(pending), days_per_step):
         step = pending[start : start + days_per_step]
-        _land(fetched.where(F.col("request_date").isin(step)), f"{folder}/landing")
-        _load(spark, folder, step)
+        with scratch.scope():
+            _land(fetched.where(F.col("request_date").isin(step)), f"{folder}/landing")
+            _load(spark, folder, step)
         for day in step:
             progress.finish(day)
     return _describe(spark, folder, days)
 
 
 def _land(responses: DataFrame, landing: str) -> None:
-    current = feed.current_responses(feed.with_records(responses, feed.DATE_ONLY), "body")
+    outdated = feed.outdated_responses(feed.with_records(responses, feed.DATE_ONLY))
+    current = responses.join(outdated, "response_id", "left_anti")
     # In valid JSON a line break can only be white space between tokens.
     lines = current.select("request_date", F.regexp_replace("body", r"[\r\n]", " "))
     writer = clustered(lines, _DAY.names).write.partitionBy(*_DAY.names)
@@ -75,7 +78,7 @@ def _land(responses: DataFrame, landing: str) -> None:
 def _load(spark: SparkSession, folder: str, days: Sequence[dt.date]) -> None:
     reader = spark.read.schema(declare(FEED_RECORD, _DAY)).options(**documents.STRICT_JSON)
     records = reader.json(f"{folder}/landing", mode="FAILFAST")
-    records = records.where(F.col("request_date").isin(days))
+    records = scratch.materialize(records.where(F.col("request_date").isin(days)), "records")
 
     raw, unreadable = raw_table(spark, folder), feed.has_unreadable_date()
     partitions = [raw.partition(day) for day in days]

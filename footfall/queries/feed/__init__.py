@@ -20,7 +20,8 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed day is complete and readable."""
-    return feed.audit_days(feed.audit_pages(Dataset(spark, data_dir).table("feed_responses")))
+    parsed = feed.with_records(Dataset(spark, data_dir).table("feed_responses"), feed.DATE_ONLY)
+    return feed.audit_days(feed.audit_pages(parsed))
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ PAGE_KEY = declare(request_date=DATE, page_no=LONG)
 FEED_RESPONSES = declare(
     declare(response_id=LONG), PAGE_KEY, fetched_at=TIMESTAMP, status_code=INT, body=TEXT
 )
+# The status that marks the page where a download gave up on a dead feed.
+ABANDONED = -1
 # One reading as the feed sends it: every member is text.
 FEED_RECORD = declare(
     DEVICE_KEY,
@@ -115,5 +117,5 @@ RUN_LOG = declare(
     params=_key_values(TEXT),
     metrics=_key_values(DOUBLE),
 )
-# The status of a logged run that ended well.
-FINISHED = "FINISHED"
+# The statuses of a logged run.
+RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"

@@ -1,5 +1,6 @@
 """Whole-table reads and writes. A table is the path of a Parquet table or a database table."""
 
+import dataclasses
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,13 @@ from footfall.sources.database import DatabaseTable
 Table = str | DatabaseTable
 
 
+def companion(table: Table, suffix: str) -> Table:
+    """The table beside ``table`` whose name ends in ``_suffix``."""
+    if isinstance(table, DatabaseTable):
+        return dataclasses.replace(table, name=f"{table.name}_{suffix}")
+    return f"{table.rstrip('/')}_{suffix}"
+
+
 def read_table(spark: SparkSession, table: Table, schema: StructType) -> DataFrame:
     """The columns of ``schema``, with its types and in its order."""
     if isinstance(table, DatabaseTable):

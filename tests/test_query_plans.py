@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from footfall.operators.feed import with_records
+from footfall.plans.ingest import current_readings
 from footfall.queries.catalog import QUERIES
+from footfall.queries.dataset import Dataset
 from footfall.schemas import PREDICTIONS
 from footfall.sources import tables
+from footfall.sources.scratch import materialize
 from tests.support import prediction
 
 
@@ -55,6 +59,11 @@ def test_the_optimizer_repeats_no_parse(plan_of, name):
     assert sorted(parses) == ["", "THEN "]
 
 
+def test_the_ingest_neither_sorts_nor_shuffles_its_records(spark, tiny_dir, plan_of):
+    parsed = materialize(with_records(Dataset(spark, tiny_dir).table("feed_responses")), "test")
+    assert not re.search("Sort|Aggregate| Exchange|from_json", plan_of(current_readings(parsed)))
+
+
 def test_each_task_sends_only_its_own_worst_groups(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("worst_groups"))
 
