@@ -5,27 +5,23 @@ from dataclasses import dataclass
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from footfall.errors import ModelError
+from footfall.functions.clock import HOUR, PERIOD, PERIODS_PER_DAY
 from footfall.functions.parsing import finite
-from footfall.models.params import BINS
 from footfall.operators import features
 from footfall.schemas import DOUBLE, LONG, TEXT, declare
 from footfall.sources.scratch import materialize
 
-GROUP_LEVELS = declare(group_key=TEXT, n_rows=LONG, level=DOUBLE)
+# The number and the summed label of a group's training rows: in all, and by period of the day.
+_TALLY = declare(n_rows=LONG, total=DOUBLE)
+GROUP_TALLIES = declare(group_key=TEXT, overall=_TALLY, periods=ArrayType(_TALLY))
 
-# MLlib rejects missing values. This bin lies below all others, so a tree can split it off.
-_MISSING = -1e9
-# Each bin of ridership is about a tenth wider than the last, from a width of one person at zero.
-_BINS_PER_LOG_UNIT = 10
-_LINEAR_BELOW = 10
-
-
-def _log_scale(ridership: Column) -> Column:
-    """A logarithm that also takes zero and negative values."""
-    # Spark's asinh loses all precision for large negative numbers, so give it the size alone.
-    return F.signum(ridership) * F.asinh(F.abs(ridership) / _LINEAR_BELOW)
+# MLlib rejects missing values. This one lies below all others, so a tree can split it off.
+_MISSING = -1e30
+# How many rows' worth of weight the coarser mean has in a finer one.
+_PRIOR_ROWS = 0.5
 
 
 @dataclass(frozen=True)
@@ -46,14 +42,12 @@ class Inputs:
 
     @property
     def names(self) -> tuple[str, ...]:
-        """All inputs, in the order of the feature vector."""
+        """All inputs, in the order of the feature vector, where the last fills two places."""
         return (*self.numeric, "group_key")
 
-    def bin_of(self, name: str) -> Column:
-        """The bin of a numeric input. Each hour and each weekday has its own."""
+    def value_of(self, name: str) -> Column:
+        """A numeric input as the model sees it: unchanged, unless it is missing."""
         number = F.nullif(finite(F.col(name).try_cast("double")), F.lit(self.missing_marker))
-        if name in self.history:
-            number = F.rint(_log_scale(number) * _BINS_PER_LOG_UNIT)
         return F.coalesce(number, F.lit(_MISSING))
 
 
@@ -63,77 +57,63 @@ SHORT_HORIZON = Inputs("entries_4h", tuple(features.SHORT_HORIZON))
 
 @dataclass(frozen=True)
 class LabelSummary:
-    """The number of training rows, their mean label, and the range of the groups' means."""
+    """The number of training rows and their mean label."""
 
     n_rows: int
     mean: float
-    lowest_level: float
-    highest_level: float
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """Builds feature vectors, with ``group_key`` as a category.
+    """Builds feature vectors, with ``group_key`` as a target-encoded category.
 
-    A tree learner needs a bounded number of categories, while groups grow with the network. So a
-    group's category is the size class of its level, its mean training label. Classes are evenly
-    spaced on a log scale, which gives a hub one of its own where quantile bins would pool it with
-    far smaller groups. A group without training rows has the class of the overall mean.
+    A group enters as its mean training label, and as its mean in the row's period of the day. Each
+    is drawn slightly towards the coarser mean, which it equals where there were no training rows.
+    Every group keeps values of its own, however many there are.
 
-    ``levels`` stays a table and is joined to the rows; it is never gathered in one process.
+    ``tallies`` stays a table and is joined to the rows; it is never gathered in one process.
     """
 
     inputs: Inputs
-    levels: DataFrame
+    tallies: DataFrame
     summary: LabelSummary
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Inputs) -> "Encoder":
-        """Learn the groups' levels from training rows."""
+        """Learn the groups' means from training rows."""
+
+        def tally(label: Column) -> Column:
+            total = F.zeroifnull(F.sum(label)).cast("double")
+            return F.struct(F.count(label).alias("n_rows"), total.alias("total"))
+
+        label = F.col(inputs.label)
+        periods = [tally(F.when(_period() == period, label)) for period in range(PERIODS_PER_DAY)]
         per_group = rows.groupBy("group_key").agg(
-            F.count("*").alias("n_rows"), F.avg(inputs.label).alias("level")
+            tally(label).alias("overall"), F.array(*periods).alias("periods")
         )
-        levels = materialize(per_group, "levels")
-        totals = levels.agg(
-            F.sum("n_rows"),
-            F.sum(F.col("level") * F.col("n_rows")) / F.sum("n_rows"),
-            F.min("level"),
-            F.max("level"),
-        ).first()
-        if totals[0] is None:
+        tallies = materialize(per_group, "tallies")
+        n_rows, total = tallies.agg(F.sum("overall.n_rows"), F.sum("overall.total")).first()
+        if not n_rows:
             raise ModelError("there are no rows to train on")
-        return cls(inputs, levels, LabelSummary(*totals))
-
-    @property
-    def bin_columns(self) -> list[str]:
-        """The columns that :meth:`with_bins` adds."""
-        return [f"_{name}_bin" for name in self.inputs.names]
-
-    def with_bins(self, rows: DataFrame) -> DataFrame:
-        """Add the bin of every input. A model sees nothing else of a row."""
-        bins = [*map(self.inputs.bin_of, self.inputs.numeric), self._size_class(F.col("level"))]
-        named = [column.alias(name) for column, name in zip(bins, self.bin_columns)]
-        known = rows.join(self.levels.select("group_key", "level"), "group_key", "left")
-        return known.select(*rows.columns, *named)
-
-    def assemble(self, binned: DataFrame, categorical: bool = True) -> DataFrame:
-        """Replace the bin columns with the vector column ``features``.
-
-        ``categorical`` lets a learner split the size classes into any two sets, not only by order.
-        """
-        if categorical:
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
-            binned = binned.withMetadata(self.bin_columns[-1], nominal)
-        assembler = VectorAssembler(inputCols=self.bin_columns, outputCol="features")
-        return assembler.transform(binned).drop(*self.bin_columns)
+        return cls(inputs, tallies, LabelSummary(n_rows, total / n_rows))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        return self.assemble(self.with_bins(rows))
-
-    def _size_class(self, level: Column) -> Column:
-        low = _log_scale(F.lit(self.summary.lowest_level))
-        high = _log_scale(F.lit(self.summary.highest_level))
-        size = _log_scale(F.coalesce(level, F.lit(self.summary.mean)))
-        steps = F.rint(F.zeroifnull(F.try_divide(size - low, high - low)) * (BINS - 1))
-        return F.greatest(F.lit(0.0), F.least(steps, F.lit(BINS - 1)))
+        level = _smoothed_mean(F.col("_tallies.overall"), F.lit(self.summary.mean))
+        period_level = _smoothed_mean(F.get("_tallies.periods", _period()), level)
+        values = [*map(self.inputs.value_of, self.inputs.numeric), level, period_level]
+        named = {f"_input_{place}": value for place, value in enumerate(values)}
+
+        tallies = self.tallies.select("group_key", F.struct("overall", "periods").alias("_tallies"))
+        known = rows.join(tallies, "group_key", "left").withColumns(named)
+        assembler = VectorAssembler(inputCols=list(named), outputCol="features")
+        return assembler.transform(known).select(*rows.columns, "features")
+
+
+def _period() -> Column:
+    return F.floor(F.col("hour") / (PERIOD // HOUR)).cast("int")
+
+
+def _smoothed_mean(tally: Column, prior: Column) -> Column:
+    mean = (tally["total"] + _PRIOR_ROWS * prior) / (tally["n_rows"] + _PRIOR_ROWS)
+    return F.coalesce(mean, prior)

@@ -1,7 +1,7 @@
 """One model for all groups: fitting, scoring, saving and loading."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from footfall.errors import ModelError
 from footfall.functions import measures
 from footfall.functions.parsing import is_finite
-from footfall.models.encoding import DAY_AHEAD, GROUP_LEVELS, Encoder, Inputs, LabelSummary
-from footfall.models.params import BINS, DAILY_TREES, TreeParams
+from footfall.models.encoding import DAY_AHEAD, GROUP_TALLIES, Encoder, Inputs, LabelSummary
+from footfall.models.params import DAILY_TREES, MAX_BINS, TreeParams
+from footfall.schemas import SLOT
 from footfall.session import cached
 from footfall.sources import files
-from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table, replace_table
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CELLS_IN_ONE_TASK = 15_000
+# Session settings: the thresholds tried for each input, and the training rows in one task.
+MAX_BINS_SETTING = "spark.footfall.model.maxBins"
+ROWS_PER_TASK_SETTING = "spark.footfall.model.rowsPerTask"
+
+_ROWS_PER_TASK = 50_000
+_SLOTS = ("a", "b")
 
 
 @dataclass(frozen=True)
@@ -43,31 +48,31 @@ class Forecaster:
     def save(self, folder: str) -> None:
         """Save to ``folder`` in place of the model there.
 
-        The folder has two slots. The manifest is pointed at the new one only once that is whole,
-        so a save that stops half way leaves the previous model in use.
+        The folder has two slots, and a save touches only the one not in use. Its manifest comes
+        last and has the higher version, so a stop at any point leaves the previous model in use.
         """
-        spark = self.encoder.levels.sparkSession
-        in_use = files.read_json(spark, f"{folder}/manifest.json") or {}
-        slot = "b" if in_use.get("slot") == "a" else "a"
-        PipelineModel([self.model]).write().overwrite().save(f"{folder}/{slot}/model")
-        replace_table(self.encoder.levels, f"{folder}/{slot}/group_levels")
+        spark = self.encoder.tallies.sparkSession
+        version = _newest_manifest(spark, folder).get("version", -1) + 1
+        slot = _slot(folder, version)
+        PipelineModel([self.model]).write().overwrite().save(f"{slot}/model")
+        replace_table(self.encoder.tallies, f"{slot}/group_tallies")
         manifest = {
-            "slot": slot,
+            "version": version,
             "inputs": asdict(self.encoder.inputs),
             "labels": asdict(self.encoder.summary),
         }
-        files.write_json(spark, f"{folder}/manifest.json", manifest)
+        files.write_json(spark, f"{slot}/manifest.json", manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
         """Load the model that :meth:`save` last completed in ``folder``."""
-        manifest = files.read_json(spark, f"{folder}/manifest.json")
-        if manifest is None:
+        manifest = _newest_manifest(spark, folder)
+        if not manifest:
             raise ModelError(f"there is no saved model in {folder}")
-        slot, inputs = f"{folder}/{manifest['slot']}", manifest["inputs"]
+        slot, inputs = _slot(folder, manifest["version"]), manifest["inputs"]
         encoder = Encoder(
             Inputs(inputs["label"], tuple(inputs["history"]), inputs["missing_marker"]),
-            read_table(spark, f"{slot}/group_levels", GROUP_LEVELS),
+            read_table(spark, f"{slot}/group_tallies", GROUP_TALLIES),
             LabelSummary(**manifest["labels"]),
         )
         return cls(encoder, PipelineModel.load(f"{slot}/model").stages[0])
@@ -75,56 +80,38 @@ class Forecaster:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows reduced to cached ``cells``, to be shared by any number of fits.
-
-    A cell stands for all rows that fall in the same bin of every input: its ``weight`` is their
-    number and its ``label`` their mean. A tree cannot tell such rows apart, so under squared error
-    the cells give the very splits and leaves that the rows would. Every row counts, yet the
-    hundred or so passes of a fit run over cells alone, whose number levels off as the data grows.
-    """
+    """An encoder and the cached ``matrix`` of all training rows, shared by any number of fits."""
 
     encoder: Encoder
-    cells: DataFrame
+    matrix: DataFrame
 
     def fit(self, params: TreeParams, n_trees: int = DAILY_TREES) -> Forecaster:
         """Fit squared-error boosted trees."""
-        return self.fit_with(params.regressor(n_trees, self.encoder.summary.n_rows))
+        max_bins = self.matrix.sparkSession.conf.get(MAX_BINS_SETTING, str(MAX_BINS))
+        return self.fit_with(params.regressor(n_trees, int(max_bins)))
 
     def fit_with(self, learner: Estimator) -> Forecaster:
-        """Fit any Spark regressor that reads ``features``, ``label`` and ``weight``."""
-        return Forecaster(self.encoder, learner.fit(self.cells))
+        """Fit any Spark regressor that reads ``features`` and ``label``."""
+        return Forecaster(self.encoder, learner.fit(self.matrix))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Labelled rows, each a cell of its own, for :func:`evaluate`."""
-        label = F.col(self.encoder.inputs.label).alias("label")
-        return self.encoder.transform(rows).select("features", label, F.lit(1).alias("weight"))
+        """Labelled rows in the form of the matrix, for :func:`evaluate`."""
+        return _matrix_of(rows, self.encoder)
 
 
 @contextmanager
-def training_set(
-    rows: DataFrame, inputs: Inputs, apart_by: Sequence[str] = ()
-) -> Iterator[TrainingSet]:
-    """Reduce the labelled ones among stored ``rows`` to cells, cached inside the block.
-
-    Rows that differ in the flags ``apart_by`` never share a cell, and cells keep those flags.
-    """
+def training_set(rows: DataFrame, inputs: Inputs) -> Iterator[TrainingSet]:
+    """Encode the labelled ones among stored ``rows``, and cache them inside the block."""
     rows = rows.where(is_finite(F.col(inputs.label)))
     encoder = Encoder.fit(rows, inputs)
-    key = [*encoder.bin_columns, *apart_by]
-    reduced = (
-        encoder.with_bins(rows)
-        .groupBy(*key)
-        .agg(F.avg(inputs.label).alias("label"), F.count("*").alias("weight"))
-    )
-    stored = materialize(reduced, "cells")
-    sizes = [part["count"] for part in stored.groupBy(*apart_by).count().collect()]
-    # MLlib samples by position to choose thresholds. A layout that depends on the cells alone
-    # makes a fit repeatable, whatever files they came from and whichever tasks are run again.
-    laid_out = stored.repartition(_task_count(sum(sizes)), *key).sortWithinPartitions(*key)
-    # It also refuses more categories than it has cells to fit on.
-    with cached(encoder.assemble(laid_out, categorical=min(sizes) >= BINS)) as cells:
-        cells.count()
-        yield TrainingSet(encoder, cells)
+    rows_per_task = rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK))
+    tasks = math.ceil(encoder.summary.n_rows / int(rows_per_task))
+    # MLlib samples by position to choose thresholds. A layout that depends on the rows alone makes
+    # a fit repeatable, whatever files they came from and whichever tasks are run again.
+    laid_out = _matrix_of(rows, encoder).repartition(tasks, "row").sortWithinPartitions("row")
+    with cached(laid_out) as matrix:
+        matrix.count()
+        yield TrainingSet(encoder, matrix)
 
 
 def fit_forecaster(
@@ -161,6 +148,16 @@ def side_by_side(
             pool.shutdown(cancel_futures=True)
 
 
-def _task_count(n_cells: int) -> int:
-    """Each task ships a full set of histograms per tree level, so few cells want few tasks."""
-    return math.ceil(math.sqrt(n_cells / _CELLS_IN_ONE_TASK))
+def _matrix_of(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    label = F.col(encoder.inputs.label)
+    identity = F.xxhash64(*SLOT, label).alias("row")
+    return encoder.transform(rows).select(identity, "features", label.alias("label"))
+
+
+def _slot(folder: str, version: int) -> str:
+    return f"{folder}/{_SLOTS[version % len(_SLOTS)]}"
+
+
+def _newest_manifest(spark: SparkSession, folder: str) -> dict:
+    manifests = (files.read_json(spark, f"{folder}/{slot}/manifest.json") for slot in _SLOTS)
+    return max(filter(None, manifests), key=lambda manifest: manifest["version"], default={})

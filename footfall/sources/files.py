@@ -33,6 +33,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in ``folder``; none if it is absent."""
+    system, located = _locate(spark, folder)
+    entries = system.listStatus(located) if system.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 class TransientFolder:
     """A folder that is made here, and removed on request or else when the application ends."""
 

@@ -1,17 +1,24 @@
 """Properties of the models, on a small made-up network with a known pattern."""
 
 import math
-from dataclasses import astuple
+from dataclasses import astuple, replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from footfall.errors import ModelError
 from footfall.models import diagnostics, search
 from footfall.models.encoding import DAY_AHEAD
-from footfall.models.forecaster import Forecaster, errors_of, fit_forecaster, training_set
+from footfall.models.forecaster import (
+    ROWS_PER_TASK_SETTING,
+    Forecaster,
+    errors_of,
+    fit_forecaster,
+    training_set,
+)
 from footfall.models.params import TreeParams
 from footfall.models.recursive import recursive_forecast
 from footfall.models.seasonal import fit_seasonal
@@ -20,8 +27,9 @@ from footfall.operators.series import ridership_series
 from footfall.schemas import FEATURES, RECEIVED_READINGS, SERIES, SLOT
 from footfall.session import small_frame
 from footfall.sources import files
+from footfall.sources.run_log import Run
 from footfall.sources.scratch import materialize
-from tests.support import Stop, assert_same_rows, at, network, rows_of, stop_at_call
+from tests.support import Stop, assert_same_rows, at, network, rows_of
 
 SHALLOW = TreeParams(max_depth=3)
 MONDAY = at("2022-05-23")
@@ -44,17 +52,30 @@ def test_the_model_beats_the_mean(features, forecaster):
     assert model["mae"] < 0.4 * mean["mae"]
 
 
-def test_weighted_cells_fit_like_the_rows_they_stand_for(features):
-    noisy = features.withColumn("ridership_4h", F.col("ridership_4h") + F.hash(*SLOT) % 50)
-    rows = features.union(noisy.where("hour < 12"))
-    with training_set(rows, DAY_AHEAD) as training:
-        assert training.cells.count() <= features.count()
-        from_cells = training.fit(SHALLOW, n_trees=3)
-        plain = GBTRegressor(
-            maxIter=3, maxDepth=3, minInstancesPerNode=7, stepSize=0.347, maxBins=64
-        )
-        from_rows = Forecaster(training.encoder, plain.fit(training.encode(rows)))
-    assert_same_rows(from_cells.predict(features), from_rows.predict(features))
+def test_every_row_is_fitted_with_its_real_values(features, configure):
+    configure(ROWS_PER_TASK_SETTING, 100)
+    with training_set(features, DAY_AHEAD) as training:
+        assert training.matrix.rdd.getNumPartitions() == 6
+        seen = [
+            (row.label, *row.features.toArray()[:5].tolist()) for row in training.matrix.collect()
+        ]
+    assert_same_rows(seen, features.fillna(-1e30).select(DAY_AHEAD.label, *DAY_AHEAD.numeric))
+
+
+def test_groups_of_equal_size_and_opposite_peaks_are_told_apart(frame):
+    peaks = {("in", 8): 900, ("in", 16): 100, ("out", 8): 100, ("out", 16): 900}
+    rows = [(g, MONDAY, load, None, None, None, hour, 0) for (g, hour), load in peaks.items()]
+    scored = fit_forecaster(frame(rows * 10, FEATURES), SHALLOW).predict(frame(rows, FEATURES))
+    assert {(row.group_key, row.hour): row[-1] for row in scored.collect()} == pytest.approx(peaks)
+
+
+def test_the_learning_rate_changes_the_fit(features, forecaster):
+    slow = fit_forecaster(features, replace(SHALLOW, learning_rate=0.05))
+    usual_errors, slow_errors = (
+        errors_of(model.predict(features), "ridership_4h", "predicted_ridership")
+        for model in (forecaster, slow)
+    )
+    assert usual_errors["rmse"] < 0.9 * slow_errors["rmse"]
 
 
 def test_a_leaf_holds_at_least_the_rows_asked_for(features):
@@ -95,15 +116,20 @@ def test_a_save_replaces_the_model_only_when_it_completes(
 ):
     folder = str(tmp_path / "model")
     with training_set(features, DAY_AHEAD) as training:
-        linear = training.fit_with(LinearRegression(weightCol="weight", regParam=0.1))
+        linear = training.fit_with(LinearRegression(regParam=0.1))
 
     def assert_saved(expected: Forecaster) -> None:
         loaded = Forecaster.load(spark, folder)
         assert rows_of(loaded.predict(features)) == rows_of(expected.predict(features))
 
+    def stop_inside_the_write(_spark, path: str, _value) -> None:
+        Path(path).write_text('{"version": ')
+        raise Stop
+
+    linear.save(folder)
     forecaster.save(folder)
-    stop_at_call(monkeypatch, files, "write_json")
-    with pytest.raises(Stop):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "write_json", stop_inside_the_write)
         linear.save(folder)
     assert_saved(forecaster)
     linear.save(folder)
@@ -124,10 +150,10 @@ def test_later_trials_gather_around_the_best():
     random, trials = np.random.default_rng(1), []
     for _ in range(3):
         for point in search.propose(trials, 10, random):
-            score = distance(point)
-            trials.append(search.Trial(len(trials), tuple(point), 10, score, score, MONDAY, MONDAY))
+            run = Run("trial", MONDAY, {}, {}, {"rmse": distance(point)})
+            trials.append(search.Trial(len(trials), tuple(point), run))
 
-    first, _, last = np.reshape([trial.rmse for trial in trials], (3, 10)).mean(axis=1)
+    first, _, last = np.reshape([distance(trial.point) for trial in trials], (3, 10)).mean(axis=1)
     assert last < 0.75 * first
     tried = np.array([astuple(trial.params) for trial in trials])
     assert len(np.unique(tried, axis=0)) == 30 and not (tried[:, 2] % 10).any()
