@@ -34,14 +34,19 @@ def build_features(
         aggregated = saved = replace_table(features.train_features(ridership_series(raw)), target)
     else:
         series, count = counted(ridership_series(raw))
-        next_day_rows = features.own_hours_features if own_hours else features.inference_features
-        saved = replace_table(next_day_rows(materialize(series, "series")), target)
+        saved = save_next_day_rows(materialize(series, "series"), target, own_hours)
         aggregated = count()
     report = {"loaded": raw.count(), "aggregated": aggregated, "saved": saved}
     log.info("%s features in %s: %s", mode, target, report)
     return report
 
 
+def save_next_day_rows(series: DataFrame, target: Table, own_hours: bool = False) -> int:
+    """Replace ``target`` with the rows to score after a stored series, such as a training table."""
+    next_day_rows = features.own_hours_features if own_hours else features.inference_features
+    return replace_table(next_day_rows(series), target)
+
+
 def prepare_holdout(spark: SparkSession, feature_table: Table, codes_table: Table) -> DataFrame:
     """Split training features at their last 24 hours, and add each row's ``group_code``.
 

@@ -3,17 +3,17 @@
 import dataclasses
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import closing
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from footfall.errors import ConfigurationError, WriteError
-from footfall.functions.clock import Day, as_day
-from footfall.schemas import TEXT, TIMESTAMP
+from footfall.functions.clock import Day, as_day, day_of
+from footfall.schemas import DATE, TEXT, TIMESTAMP
 from footfall.session import empty_frame, runs_locally
 from footfall.sources.scratch import materialize, new_folder
 
@@ -76,22 +76,20 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` exactly once and all at once, by way of a staging table; count them."""
-        spark = rows.sparkSession
-        staging = dataclasses.replace(self, name=_unused_name(self.name))
-        n_rows = staging.replace(rows)
-        self._create(rows, "ignore")
-        names = ", ".join(f'"{name}"' for name in rows.columns)
-        self._execute(spark, f"INSERT INTO {self.name} ({names}) SELECT * FROM {staging.name}")
-        self._execute(spark, f"DROP TABLE {staging.name}")
-        return n_rows
+        return self._add(rows, replacing=())
+
+    def replace_days(self, rows: DataFrame, days: Iterable[Day] = ()) -> int:
+        """Append ``rows`` in place of what their days, and any other ``days``, held before."""
+        rows = materialize(rows, "days")
+        own_days = rows.select(day_of(_time_column(rows.schema).name)).dropna().distinct().collect()
+        return self._add(rows, replacing={*map(as_day, days), *(day for (day,) in own_days)})
 
     def read(self, spark: SparkSession, schema: StructType, day: Day | None = None) -> DataFrame:
-        """All rows, or those of one ``day``, in parallel ranges of the first timestamp column."""
-        timestamps = _columns_of(schema, TIMESTAMP)
+        """All rows, or those of one ``day``, in parallel ranges of the first timestamp or date."""
         options, ranges = self._options(), None
-        if timestamps:
+        if timestamps := _columns_of(schema, TIMESTAMP):
             options["customSchema"] = ", ".join(f"{name} STRING" for name in timestamps)
-            column = f'"{timestamps[0]}"'
+        if column := _time_column(schema):
             ranges = self._day_ranges(column, day) if day else self._whole_ranges(spark, column)
         rows = spark.read.jdbc(self.url, self.name, predicates=ranges, properties=options)
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
@@ -100,6 +98,20 @@ class DatabaseTable:
         """The number of rows, counted by the database."""
         return int(self._ask(spark, "COUNT(*) AS n")[0])
 
+    def _add(self, rows: DataFrame, replacing: Iterable[Day]) -> int:
+        staging = dataclasses.replace(self, name=_unused_name(self.name))
+        n_rows = staging.replace(rows)
+        self._create(rows, "ignore")
+        column, names = _time_column(rows.schema), ", ".join(f'"{name}"' for name in rows.columns)
+        old_rows = [" OR ".join(self._day_ranges(column, day)) for day in replacing]
+        self._in_one_transaction(
+            rows.sparkSession,
+            *[f"DELETE FROM {self.name} WHERE {condition}" for condition in old_rows],
+            f"INSERT INTO {self.name} ({names}) SELECT * FROM {staging.name}",
+            f"DROP TABLE {staging.name}",
+        )
+        return n_rows
+
     def _text_types(self, schema: StructType) -> dict[str, str]:
         """The columns that travel as text, and the types they are stored as."""
         types = {TEXT: f"VARCHAR({self.text_length})", TIMESTAMP: "TIMESTAMP_NTZ"}
@@ -123,26 +135,35 @@ class DatabaseTable:
             writer.jdbc(self.url, self.name, "append", self._options())
         return sum(sizes.values())
 
-    def _execute(self, spark: SparkSession, statement: str) -> None:
+    def _in_one_transaction(self, spark: SparkSession, *statements: str) -> None:
         properties = spark._jvm.java.util.Properties()
         properties.putAll(self._options())
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link:
-            link.createStatement().executeUpdate(statement)
-
-    def _day_ranges(self, column: str, day: Day) -> list[str]:
-        start = dt.datetime.combine(as_day(day), dt.time())
-        return self._ranges(column, start, start + dt.timedelta(days=1))
-
-    def _whole_ranges(self, spark: SparkSession, column: str) -> list[str]:
-        start, end = self._ask(spark, f"MIN({column}) AS lo, MAX({column}) AS hi")
+            link.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    link.createStatement().executeUpdate(statement)
+                link.commit()
+            finally:
+                link.rollback()
+
+    def _day_ranges(self, column: StructField, day: Day) -> list[str]:
+        start = as_day(day)
+        if column.dataType == TIMESTAMP:
+            start = dt.datetime.combine(start, dt.time())
+        return self._ranges(f'"{column.name}"', start, start + dt.timedelta(days=1))
+
+    def _whole_ranges(self, spark: SparkSession, column: StructField) -> list[str]:
+        name = f'"{column.name}"'
+        start, end = self._ask(spark, f"MIN({name}) AS lo, MAX({name}) AS hi")
         if start is None:
-            return [f"{column} IS NULL"]
-        outside = f"{column} IS NULL OR {column} < '{start}' OR {column} >= '{end}'"
-        return [*self._ranges(column, start, end), outside]
+            return [f"{name} IS NULL"]
+        outside = f"{name} IS NULL OR {name} < '{start}' OR {name} >= '{end}'"
+        return [*self._ranges(name, start, end), outside]
 
-    def _ranges(self, column: str, start: dt.datetime, end: dt.datetime) -> list[str]:
-        cuts = [start + (end - start) * at / self.connections for at in range(self.connections + 1)]
-        return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts)]
+    def _ranges(self, name: str, start: dt.date, end: dt.date) -> list[str]:
+        cuts = {start + (end - start) * at / self.connections for at in range(self.connections + 1)}
+        return [f"{name} >= '{low}' AND {name} < '{high}'" for low, high in pairwise(sorted(cuts))]
 
     def _ask(self, spark: SparkSession, aggregates: str):
         query = f"(SELECT {aggregates} FROM {self.name}) answer"
@@ -175,5 +196,9 @@ def _unused_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def _time_column(schema: StructType) -> StructField | None:
+    return next((column for column in schema if column.dataType in (TIMESTAMP, DATE)), None)
+
+
 def _columns_of(schema: StructType, kind: DataType) -> list[str]:
     return [column.name for column in schema if column.dataType == kind]
