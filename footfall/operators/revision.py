@@ -35,11 +35,10 @@ def device_calendar(readings: DataFrame) -> DataFrame:
     )
 
 
-def unite_calendars(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The device calendar of two sets of readings together."""
-    both = one.select(*DEVICE, "days").unionByName(other.select(*DEVICE, "days"))
+def unite_calendars(calendars: DataFrame) -> DataFrame:
+    """The device calendar of several sets of readings, from the rows of all their calendars."""
     days = F.array_distinct(F.flatten(F.collect_list("days")))
-    return both.groupBy(*DEVICE).agg(days.alias("days"))
+    return calendars.groupBy(*DEVICE).agg(days.alias("days"))
 
 
 @dataclass(frozen=True)
@@ -81,10 +80,15 @@ class Revision:
         distinct = self.needed.select(F.explode("days").alias("day")).distinct()
         return [row.day for row in distinct.collect()]
 
+    def context(self, readings: DataFrame, hot: HotKeys) -> DataFrame:
+        """The needed ones among clean readings that cover :meth:`days`."""
+        joined = spread_join(readings, self.needed, DEVICE, hot)
+        return joined.where(F.array_contains("days", clock.day_of("datetime"))).drop("days")
+
+    def only_stale(self, series: DataFrame) -> DataFrame:
+        """The rows of a series that lie on stale days, with their ``reading_date``."""
+        return with_reading_date(series).join(self.stale, self.stale.columns, "left_semi")
+
     def series(self, readings: DataFrame, hot: HotKeys) -> DataFrame:
         """The new series of the stale days, from clean readings that cover :meth:`days`."""
-        context = spread_join(readings, self.needed, DEVICE, hot).where(
-            F.array_contains("days", clock.day_of("datetime"))
-        )
-        series = with_reading_date(sum_by_group_time(difference(context, hot)))
-        return series.join(self.stale, self.stale.columns, "left_semi")
+        return self.only_stale(sum_by_group_time(difference(self.context(readings, hot), hot)))

@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions import clock
 from footfall.functions.clock import HISTORY_DAYS, PERIOD, Day
-from footfall.operators.readings import (
-    READING_ORDER,
-    clean_readings,
-    counter_deltas,
-    difference,
-    group_key,
-    is_kept,
-)
-from footfall.operators.skew import hot_keys, shuffle_partitions
-from footfall.schemas import DEVICE, SLOT
+from footfall.operators.readings import counter_deltas, group_key, is_kept
+from footfall.operators.skew import shuffle_partitions
+from footfall.schemas import SLOT
+
+_BUCKETS_PER_CHUNK = 10_000
 
 
 def sum_by_group_time(deltas: DataFrame, name: str = "ridership_4h") -> DataFrame:
@@ -31,22 +26,6 @@ def ridership_series(raw: DataFrame) -> DataFrame:
     return sum_by_group_time(counter_deltas(raw))
 
 
-def series_since(raw: DataFrame, day: Day) -> DataFrame:
-    """The rows of :func:`ridership_series` from ``day`` on.
-
-    Of the history before it, only each device's last reading is shuffled.
-    """
-    is_recent = F.col("date") >= clock.moment(clock.as_day(day))
-    bases = (
-        clean_readings(raw.where(~is_recent))
-        .groupBy(*DEVICE)
-        .agg(F.max(F.struct(*READING_ORDER)).alias("last"))
-        .select(*DEVICE, "last.*")
-    )
-    readings = clean_readings(raw.where(is_recent)).select(*bases.columns).union(bases)
-    return sum_by_group_time(difference(readings, hot_keys(raw, DEVICE)))
-
-
 def same_day_actuals(deltas: DataFrame) -> DataFrame:
     """``actual_ridership`` as seen from each calendar day's readings alone.
 
@@ -111,6 +90,8 @@ def regular_grid_series(deltas: DataFrame) -> DataFrame:
     start, end, bucket_end = F.col("start"), F.col("end"), F.col("bucket") * PERIOD
     last = F.ceil(end / PERIOD)
     first = F.least(F.floor(start / PERIOD) + 1, last)
+    # A misdated reading can open a gap of millennia, so buckets are listed a chunk at a time.
+    chunk_end = F.least(F.col("chunk") + _BUCKETS_PER_CHUNK - 1, last)
     overlap = F.least(end, bucket_end) - F.greatest(start, bucket_end - PERIOD)
     share = F.when(end > start, overlap / (end - start)).otherwise(1.0)
     return (
@@ -121,7 +102,8 @@ def regular_grid_series(deltas: DataFrame) -> DataFrame:
             clock.to_seconds(F.col("previous_datetime")).alias("start"),
             clock.to_seconds(F.col("datetime")).alias("end"),
         )
-        .withColumn("bucket", F.explode(F.sequence(first, last)))
+        .withColumn("chunk", F.explode(F.sequence(first, last, F.lit(_BUCKETS_PER_CHUNK))))
+        .withColumn("bucket", F.explode(F.sequence("chunk", chunk_end)))
         .groupBy("group_key", "bucket")
         .agg(F.sum(F.col("ridership") * share).alias("ridership"))
         .select("group_key", clock.from_seconds(bucket_end).alias("bucket_end"), "ridership")

@@ -2,14 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
-from footfall.functions.clock import Moment
-from footfall.operators.revision import with_reading_date
-from footfall.operators.series import ridership_series, series_changes, series_since
-from footfall.schemas import DATE, RECEIVED_READINGS, SERIES, SLOT, declare
+from footfall.functions.clock import Day, Moment
+from footfall.operators.readings import clean_readings
+from footfall.operators.revision import Revision, device_calendar, with_reading_date
+from footfall.operators.series import ridership_series, series_changes
+from footfall.operators.skew import hot_keys
+from footfall.operators.versions import landing_changes
+from footfall.schemas import DATE, DEVICE, RECEIVED_READINGS, SERIES, SLOT, declare
+from footfall.session import cached
+from footfall.sources import files
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Table, read_table
@@ -37,19 +42,16 @@ def store_series(
 def refresh_series(spark: SparkSession, source: Table, path: str, since: Moment) -> DataFrame:
     """Fold the readings received from ``since`` on into the stored series; return what changed.
 
-    Days before the earliest of those readings cannot change and are not computed again, and only
-    the days that did change are rewritten. Running the job a second time finds nothing to change.
+    Only the days of groups that those readings can change are computed again, and only the days
+    that did change are rewritten. Running the job a second time finds nothing to change.
     """
     raw = read_table(spark, source, RECEIVED_READINGS)
-    fresh = raw.where(F.col("received_at") >= clock.moment(since))
-    first_day = fresh.agg(clock.day_of(F.min("date"))).first()[0]
+    revision = _revision(raw, F.col("received_at") >= clock.moment(since))
     table = series_table(spark, path)
     table.recover()
-    if first_day is None:
-        return series_changes(table.read([]), table.read([]))
 
-    stored = table.read().where(F.col("reading_date") >= first_day)
-    changes = materialize(series_changes(stored, series_since(raw, first_day)), "changes")
+    revised = revision.series(clean_readings(raw), hot_keys(raw, DEVICE))
+    changes = materialize(series_changes(revision.only_stale(table.read()), revised), "changes")
     apply_changes(table, changes)
     return changes
 
@@ -62,3 +64,61 @@ def apply_changes(table: PartitionedTable, changes: DataFrame) -> None:
         dated.select(*SLOT, "reading_date"), rows.withColumnRenamed("new_ridership", "ridership_4h")
     )
     log.info("rewrote %d days of %s", len(written.partitions), table.path)
+
+
+class SeriesHistory:
+    """Keep every value that the series has had, so that what any past run saw can be read again.
+
+    The table holds a row for each change, under the landing day that caused it, and only grows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = PartitionedTable(
+            spark, path, declare(SERIES, valid_from=DATE), ["valid_from"]
+        )
+        self._spark, self._progress = spark, f"{path}/_recorded.json"
+
+    def run(self, source: Table, last: Day | None = None) -> DataFrame:
+        """Record the new landing days up to ``last``, or all of them, and return the versions.
+
+        The last recorded day is done again, in case more of it has landed since.
+        """
+        raw = read_table(self._spark, source, RECEIVED_READINGS)
+        landed = clock.day_of("received_at")
+        if last is not None:
+            raw = raw.where(landed <= clock.as_day(last))
+        recorded = files.read_json(self._spark, self._progress)
+        is_fresh = landed >= clock.as_day(recorded) if recorded else landed.isNotNull()
+        days = sorted(day for (day,) in raw.where(is_fresh).select(landed).distinct().collect())
+        if not days:
+            return self.versions()
+
+        readings, hot = clean_readings(raw, keep=["received_at"]), hot_keys(raw, DEVICE)
+        if recorded:
+            revision = _revision(raw, is_fresh)
+            nearby = revision.context(readings, hot)
+            changes = revision.only_stale(landing_changes(nearby, days, hot))
+        else:
+            changes = landing_changes(readings, days, hot)
+        self._table.overwrite(changes, map(self._table.partition, days))
+        files.write_json(self._spark, self._progress, str(days[-1]))
+        return self.versions()
+
+    def versions(self) -> DataFrame:
+        """Each value, with the first day on which it held and the first on which it did not."""
+        until = F.lead("valid_from").over(Window.partitionBy(*SLOT).orderBy("valid_from"))
+        spans = self._table.read().select(
+            *SLOT, "valid_from", until.alias("valid_to"), "ridership_4h"
+        )
+        return spans.dropna(subset="ridership_4h")
+
+    def as_of(self, day: Day) -> DataFrame:
+        """The series of the readings that had landed by the end of ``day``."""
+        known = self._table.read().where(F.col("valid_from") <= clock.as_day(day))
+        value = F.max_by("ridership_4h", "valid_from").alias("ridership_4h")
+        return known.groupBy(*SLOT).agg(value).dropna(subset="ridership_4h")
+
+
+def _revision(raw: DataFrame, is_fresh: Column) -> Revision:
+    with cached(device_calendar(clean_readings(raw))) as calendar:
+        return Revision.plan(device_calendar(clean_readings(raw.where(is_fresh))), calendar)

@@ -49,6 +49,12 @@ def refresh_series(spark: SparkSession, data_dir: str, cut: str = "2022-05-02")
     return series_jobs.refresh_series(spark, source, path, since=cut)
 
 
+def series_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the series has had as readings landed, and the days on which it held."""
+    history = series_jobs.SeriesHistory(spark, f"{new_folder(spark, 'history')}/series")
+    return history.run(table_path(data_dir, "raw_readings"))
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at every stage from raw readings to the training and inference sets."""
     return audits.stage_row_counts(Dataset(spark, data_dir).table("raw_readings"))

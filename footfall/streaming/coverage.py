@@ -1,6 +1,6 @@
 """Counting the gates that report in each period, as readings land.
 
-The job's folder holds ``coverage``, kept by day, and the archive ``reports``.
+The job's folder holds ``coverage``, kept by day, its revisions, and the archive ``reports``.
 """
 
 import logging
@@ -25,6 +25,7 @@ from footfall.schemas import (
     declare,
 )
 from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.revised import RevisedTable
 from footfall.streaming.runner import Archive, Landing, drain
 
 log = logging.getLogger(__name__)
@@ -45,12 +46,15 @@ class ReportingCoverage:
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = HISTORY_DAYS):
         self._spark, self._folder, self._max_delay = spark, folder, max_delay_days * DAY
         stored = declare(COVERAGE, day=DATE)
-        self._coverage = PartitionedTable(spark, f"{folder}/coverage", stored, ["day"])
+        base = PartitionedTable(spark, f"{folder}/coverage", stored, ["day"])
+        self._coverage = RevisedTable(base, _PERIOD)
         self._reports = Archive(spark, f"{folder}/reports", _REPORTS)
 
-    def run(self, readings: Landing) -> DataFrame:
-        """Apply the readings that have landed, and return the counts per group and period."""
+    def run(self, readings: Landing, compact: bool = False) -> DataFrame:
+        """Apply what has landed, ``compact`` on request, and return the counts per period."""
         drain(readings.stream(self._spark, RECEIVED_READINGS), self._folder, self.apply)
+        if compact:
+            self._coverage.compact()
         return self._coverage.read().select(*COVERAGE.names)
 
     def n_too_late(self) -> int:
@@ -73,7 +77,7 @@ class ReportingCoverage:
         if batch_id > 0:
             reports = spread_join(reports, touched, _PERIOD, hot_keys(reports, _PERIOD))
         counts = reporting_coverage(reports, hot).withColumn("day", clock.day_of("period_start"))
-        self._coverage.replace_keys(touched, counts)
+        self._coverage.revise(touched, counts, batch_id)
 
 
 def _in_periods(reports: DataFrame) -> DataFrame:

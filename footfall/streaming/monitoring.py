@@ -1,6 +1,6 @@
 """Keeping each group's daily forecast error current while both of its inputs keep arriving.
 
-The job's folder holds ``metrics``, kept by day, and the archive ``arrivals``.
+The job's folder holds ``metrics``, kept by day, its revisions, and the archive ``arrivals``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from footfall.schemas import (
     declare,
 )
 from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.revised import RevisedTable
 from footfall.streaming.runner import Archive, Landing, drain
 
 _GROUP_DAY = ["monitoring_date", "group_key"]
@@ -36,18 +37,19 @@ class LiveMonitoring:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._arrivals = Archive(spark, f"{folder}/arrivals", _ARRIVALS)
-        self._metrics = PartitionedTable(
-            spark, f"{folder}/metrics", GROUP_METRICS, ["monitoring_date"]
-        )
+        base = PartitionedTable(spark, f"{folder}/metrics", GROUP_METRICS, ["monitoring_date"])
+        self._metrics = RevisedTable(base, _GROUP_DAY)
 
-    def run(self, readings: Landing, predictions: Landing) -> DataFrame:
-        """Apply what has landed on both sides, and return the metrics per day and group."""
+    def run(self, readings: Landing, predictions: Landing, compact: bool = False) -> DataFrame:
+        """Apply what has landed on both sides, ``compact`` on request, and return the metrics."""
         # One query with one checkpoint reads both, so that a single writer owns the tables.
         both = clean_readings(readings.stream(self._spark, RAW_READINGS)).unionByName(
             predictions.stream(self._spark, PREDICTIONS).dropna(subset=list(SLOT)),
             allowMissingColumns=True,
         )
         drain(both, self._folder, self.apply)
+        if compact:
+            self._metrics.compact()
         return self._metrics.read().select(*_GROUP_DAY, "n_obs", "mae", "rmse", "ridership_mean")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,4 +65,4 @@ class LiveMonitoring:
         predictions = arrivals.where("scp IS NULL").select(*PREDICTIONS.names)
         actuals = same_day_actuals(difference(readings, hot))
         totals = monitoring.error_totals(monitoring.pair_with_actuals(predictions, actuals))
-        self._metrics.replace_keys(touched, monitoring.group_metrics(totals))
+        self._metrics.revise(touched, monitoring.group_metrics(totals), batch_id)

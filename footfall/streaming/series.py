@@ -1,9 +1,13 @@
 """Extending and correcting the ridership series as readings land, in any order.
 
-The job's folder holds ``series``, the archive of clean ``readings`` and the device ``calendar``.
+The job's folder holds ``series`` and its revisions, the archive of clean ``readings``, and the
+device ``calendar`` of each batch.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from footfall.operators.readings import clean_readings, difference
@@ -16,40 +20,62 @@ from footfall.operators.revision import (
 from footfall.operators.series import sum_by_group_time
 from footfall.operators.skew import hot_keys
 from footfall.plans.series import series_table
-from footfall.schemas import CLEAN_READINGS, DATE, DEVICE, DEVICE_KEY, RAW_READINGS, SERIES, declare
-from footfall.streaming.devices import device_table, with_shard
+from footfall.schemas import (
+    CLEAN_READINGS,
+    DATE,
+    DEVICE,
+    DEVICE_KEY,
+    LONG,
+    RAW_READINGS,
+    SERIES,
+    declare,
+)
+from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.revised import RevisedTable
 from footfall.streaming.runner import Archive, Landing, drain
 
+log = logging.getLogger(__name__)
+
 
 class LiveSeries:
     """Keep the ridership series current as readings land.
 
-    A batch recomputes only the days of groups that it changes, however late its readings are.
+    A batch recomputes and writes only the days of groups that it changes, however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._series = series_table(spark, f"{folder}/series")
+        base = series_table(spark, f"{folder}/series")
+        self._series = RevisedTable(base, ["group_key", "reading_date"])
         self._readings = Archive(spark, f"{folder}/readings", CLEAN_READINGS)
-        calendar = declare(DEVICE_KEY, days=ArrayType(DATE))
-        self._calendar = device_table(spark, f"{folder}/calendar", calendar)
+        calendar = declare(DEVICE_KEY, days=ArrayType(DATE), batch_id=LONG)
+        self._calendars = PartitionedTable(spark, f"{folder}/calendar", calendar, ["batch_id"])
+
+    def run(self, readings: Landing, compact: bool = False) -> DataFrame:
+        """Apply the readings that have landed, and return the series.
 
-    def run(self, readings: Landing) -> DataFrame:
-        """Apply the readings that have landed, and return the series."""
+        ``compact`` then folds in all revisions. It rewrites most days, so do it now and then.
+        """
         drain(readings.stream(self._spark, RAW_READINGS), self._folder, self.apply)
+        if compact:
+            self._series.compact()
+            self._calendars.merge(
+                self._calendars.read().select("batch_id").distinct(),
+                lambda stored, _: unite_calendars(stored).withColumn("batch_id", F.lit(0)),
+            )
         return self._series.read().select(*SERIES.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw readings."""
         fresh = self._readings.add(clean_readings(batch), batch_id).rows
-        fresh_days = device_calendar(fresh)
-        self._calendar.merge(
-            with_shard(fresh_days), lambda stored, new: with_shard(unite_calendars(stored, new))
-        )
+        fresh_days = device_calendar(fresh).withColumn("batch_id", F.lit(batch_id))
+        own = self._calendars.overwrite(fresh_days)
         if batch_id == 0:
-            series = sum_by_group_time(difference(fresh, hot_keys(fresh, DEVICE)))
-            self._series.overwrite(with_reading_date(series))
-            return
-        revision = Revision.plan(fresh_days, self._calendar.read())
-        nearby = self._readings.read(revision.days())
-        self._series.replace_keys(revision.stale, revision.series(nearby, hot_keys(nearby, DEVICE)))
+            rows = with_reading_date(sum_by_group_time(difference(fresh, hot_keys(fresh, DEVICE))))
+            stale = rows
+        else:
+            calendar = unite_calendars(self._calendars.read())
+            revision = Revision.plan(self._calendars.read(own.partitions), calendar)
+            nearby = self._readings.read(revision.days())
+            stale, rows = revision.stale, revision.series(nearby, hot_keys(nearby, DEVICE))
+        log.info("batch %d wrote %d rows", batch_id, self._series.revise(stale, rows, batch_id))

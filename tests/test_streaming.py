@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.operators import skew
+from footfall.operators.series import ridership_series
 from footfall.queries.dataset import table_path
-from footfall.schemas import FEED_RESPONSES, RECEIVED_READINGS
+from footfall.schemas import FEED_RESPONSES, RECEIVED_READINGS, SERIES
 from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.tables import read_table
 from footfall.streaming.coverage import ReportingCoverage
 from footfall.streaming.devices import DeviceStatus
 from footfall.streaming.feed import FeedIngest
@@ -21,7 +23,9 @@ from footfall.streaming.series import LiveSeries
 from tests.support import (
     Stop,
     assert_matches_sql,
+    assert_same_rows,
     at,
+    network,
     reading,
     response,
     rows_of,
@@ -72,7 +76,8 @@ def test_later_batches_take_the_routes_for_hot_keys(spark, odd_dir, tmp_path, co
     configure(skew.HOT_KEY_ROWS, 5)
     kind, tables = JOBS[name]
     sources = [deliver(odd_dir, table, tmp_path, [(0.0, 0.9), (0.9, 1.0)]) for table in tables]
-    assert_matches_sql(kind(spark, str(tmp_path / "job")).run(*sources), name, odd_dir)
+    result = kind(spark, str(tmp_path / "job")).run(*sources, compact=True)
+    assert_matches_sql(result, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -113,6 +118,27 @@ def test_a_late_reading_revises_only_its_neighbours(spark, land, tmp_path, monke
     assert len(before) == 2 and files_of_other_days() == before
 
 
+def test_each_night_writes_only_the_days_of_groups_that_it_changes(spark, frame, land, tmp_path):
+    readings, folder = network(days=16, groups=6), tmp_path / "job"
+    late = [readings.pop(n) for n in (130, 20)]
+    nights = [[row for row in readings if row["date"].day == day] for day in (18, 19)]
+    job, landed = LiveSeries(spark, str(folder)), [row for row in readings if row["date"].day < 18]
+    job.run(land(landed))
+    history = set((folder / "series").rglob("*.parquet"))
+
+    for batch_id, (night, straggler) in enumerate(zip(nights, late), start=1):
+        landed += [*night, straggler]
+        assert_same_rows(job.run(land([*night, straggler])), ridership_series(frame(landed)))
+        # Six rows and a marker for the new day of each group, and for two days of the straggler's.
+        assert spark.read.parquet(f"{folder}/series_revisions/batch_id={batch_id}").count() == 7 * 8
+    assert set((folder / "series").rglob("*.parquet")) == history
+
+    job.run(land([]), compact=True)
+    assert_same_rows(read_table(spark, f"{folder}/series", SERIES), ridership_series(frame(landed)))
+    extra = [late[0] | {"time": "23:59:59"}]
+    assert_same_rows(job.run(land(extra)), ridership_series(frame(landed + extra)))
+
+
 def test_a_page_holds_its_newest_answer_and_the_rest_is_quarantined(spark, land, tmp_path):
     def answer(body, page, minute, status=200):
         return response("2022-05-06", body, page, status, minute)
