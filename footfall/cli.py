@@ -2,8 +2,9 @@
 
 A table is the path of a Parquet table, or db:NAME for a table in the database that the settings
 spark.footfall.jdbc.url, .user and .password describe. A day is yyyy-MM-dd, 'today', or
-'today@2022' to replay today's month and day in that year. A feed is its address and a landing
-folder its path; to set more than that, give a JSON object of their fields, as for tree parameters.
+'today@2022' to replay today's month and day in that year. A feed is its address, and a landing
+folder or run log its path; to set more than that, give a JSON object of their fields, as for tree
+parameters.
 """
 
 import argparse
@@ -32,6 +33,7 @@ from footfall.plans import (
     training,
 )
 from footfall.plans.daily import DailyRun
+from footfall.plans.promotion import ModelRegistry
 from footfall.queries.catalog import QUERIES
 from footfall.session import start_session
 from footfall.sources.database import DatabaseTable
@@ -80,6 +82,7 @@ COMMANDS: dict[str, Callable] = {
     "monitor": monitoring.monitor_day,
     "holdout": training.judge_on_holdout,
     "backtest": backtest.rolling_backtest,
+    "promote": ModelRegistry,
     "experiment": experiment.short_horizon_experiment,
     "backfill-feed": backfill.backfill_feed,
     "backfill-monitoring": monitoring.backfill_monitoring,
@@ -88,6 +91,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-feed": readings.merge_feed,
     "store-series": series.store_series,
     "refresh-series": series.refresh_series,
+    "series-history": series.SeriesHistory,
     "replace-forecast-days": predictions.replace_forecast_days,
     "publish": predictions.publish_predictions,
     "stream-feed": FeedIngest,
@@ -125,14 +129,14 @@ _READERS: dict[object, Callable[[SparkSession, str], object]] = {
     Table: _table,
     DatabaseTable: _database_table,
     Day: _day,
-    Day | None: _day,
-    RunLog: RunLog,
+    RunLog: lambda spark, text: RunLog(spark, **_fields(text, "path")),
     Feed: lambda _, text: Feed(**_fields(text, "url")),
     Landing: lambda _, text: Landing(**_fields(text, "path")),
     TreeParams: lambda _, text: TreeParams(**json.loads(text)),
-    Sequence[int] | None: lambda _, text: [int(part) for part in text.split(",")],
+    Sequence[int]: lambda _, text: [int(part) for part in text.split(",")],
     int: lambda _, text: int(text),
 }
+_READERS |= {kind | None: reader for kind, reader in _READERS.items()}
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:

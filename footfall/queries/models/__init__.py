@@ -7,10 +7,13 @@ from footfall.functions.clock import Day
 from footfall.models import diagnostics
 from footfall.models.forecaster import Forecaster, fit_forecaster
 from footfall.models.recursive import recursive_forecast
+from footfall.models.search import WAVE
 from footfall.models.seasonal import fit_seasonal
 from footfall.operators.features import time_aligned_features
 from footfall.plans import backtest, experiment, predictions, training
 from footfall.plans.daily import DailyRun
+from footfall.plans.features import save_next_day_rows
+from footfall.plans.promotion import ModelRegistry
 from footfall.queries.dataset import (
     EXPERIMENT_CUTOFF,
     FIRST_BACKTEST_DAY,
@@ -29,7 +32,17 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search tree parameters for the lowest error on the last day; one row per trial."""
     table, folder = Dataset(spark, data_dir).feature_table("train"), new_folder(spark, "tune")
     run_log = RunLog(spark, f"{folder}/run_log")
-    return training.tune(spark, table, f"{folder}/best_params.json", run_log)
+    trials = training.tune(spark, table, f"{folder}/best_params.json", run_log)
+    return trials.select(*training.TRIALS.names)
+
+
+def resume_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pause the parameter search after its first wave and finish it from the log; that log."""
+    table, folder = Dataset(spark, data_dir).feature_table("train"), new_folder(spark, "tune")
+    params_path = f"{folder}/best_params.json"
+    run_log = RunLog(spark, f"{folder}/run_log", entry="search")
+    training.tune(spark, table, params_path, run_log, pause_after=WAVE)
+    return training.tune(spark, table, params_path, run_log)
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +58,10 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the next day with a saved model and append the predictions; the rows appended."""
-    data = Dataset(spark, data_dir)
-    model_folder, _ = _train(spark, data_dir, data.feature_table("train"))
-    target = f"{new_folder(spark, 'score')}/predictions"
-    return predictions.score(spark, data.feature_table("inference"), model_folder, target)
+    table, folder = Dataset(spark, data_dir).feature_table("train"), new_folder(spark, "score")
+    model_folder, _ = _train(spark, data_dir, table)
+    save_next_day_rows(read_table(spark, table, SERIES), f"{folder}/next_day")
+    return predictions.score(spark, f"{folder}/next_day", model_folder, f"{folder}/predictions")
 
 
 def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: Day = RUN_DAY) -> DataFrame:
@@ -70,6 +83,29 @@ def rolling_backtest(
     return backtest.rolling_backtest(spark, source, folder, first, last)
 
 
+def backtest_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    first: Day = FIRST_BACKTEST_DAY,
+    last: Day = LAST_BACKTEST_DAY,
+) -> DataFrame:
+    """Each replayed day's error over the whole network."""
+    source, folder = table_path(data_dir, "raw_readings"), new_folder(spark, "backtest")
+    backtest.rolling_backtest(spark, source, folder, first, last)
+    return backtest.metrics_table(spark, folder).read().withColumnRenamed("as_of", "forecast_date")
+
+
+def promote_model(
+    spark: SparkSession,
+    data_dir: str,
+    first: Day = FIRST_BACKTEST_DAY,
+    last: Day = LAST_BACKTEST_DAY,
+) -> DataFrame:
+    """Retrain for each past day, and serve the new model only if it is better; the decisions."""
+    registry = ModelRegistry(spark, new_folder(spark, "registry"))
+    return registry.run(table_path(data_dir, "raw_readings"), first, last)
+
+
 def short_horizon_experiment(
     spark: SparkSession, data_dir: str, cutoff: str = EXPERIMENT_CUTOFF
 ) -> DataFrame:
@@ -78,6 +114,15 @@ def short_horizon_experiment(
     return experiment.short_horizon_experiment(spark, source, folder, cutoff)
 
 
+def experiment_test_series(
+    spark: SparkSession, data_dir: str, cutoff: str = EXPERIMENT_CUTOFF
+) -> DataFrame:
+    """Run the next-interval study; its predictions for the first groups' test rows, for a chart."""
+    source, folder = table_path(data_dir, "raw_readings"), new_folder(spark, "experiment")
+    experiment.short_horizon_experiment(spark, source, folder, cutoff)
+    return experiment.compare_on_test_rows(spark, folder)
+
+
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the last 24 hours by a model that has not seen them."""
     table = Dataset(spark, data_dir).feature_table("train")
