@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
-from footfall.functions.clock import DAY
+from footfall.functions.clock import DAY, HISTORY_DAYS, PERIOD
 from footfall.operators.features import LAST_WEEK, latest_timestamp
 from footfall.operators.ordering import number_rows
 from footfall.operators.predictions import latest_predictions, with_forecast_date
@@ -165,3 +165,36 @@ def peak_outlook(peaks: DataFrame, predictions: DataFrame, quantile: float = 0.9
         .join(usual, "group_key")
         .withColumn("crowded", F.col("peak_ridership") > F.col("usual_high"))
     )
+
+
+def station_congestion(readings: DataFrame, series: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Expected ridership, and load per gate, of each station in each period after the series ends.
+
+    A group's gates are those read in the series' last two weeks. A period holds its end but not its
+    start, and a group's forecast for it is the mean of its current predictions there.
+    """
+    last_day = F.lit(series.agg(clock.day_of(F.max("datetime"))).first()[0]).cast("date")
+    age = F.date_diff(last_day, clock.day_of("datetime"))
+    groups = (
+        readings.where(age.between(0, HISTORY_DAYS - 1))
+        .groupBy("group_key")
+        .agg(F.count_distinct(*DEVICE).alias("n_gates"), F.min("unit").alias("unit"))
+    )
+    just_before = F.col("datetime") - F.expr("INTERVAL 1 MICROSECOND")
+    period_end = clock.add_seconds(clock.period_start(just_before), PERIOD).alias("period_end")
+    return (
+        latest_predictions(predictions.where(age < 0))
+        .groupBy("group_key", period_end)
+        .agg(F.avg("predicted_ridership").alias("forecast"))
+        .join(groups, "group_key")
+        .groupBy("unit", "period_end")
+        .agg(
+            F.sum("forecast").alias("predicted_ridership"),
+            F.count("*").alias("n_groups"),
+            F.sum("n_gates").alias("n_gates"),
+        )
+        .join(groups.groupBy("unit").count(), "unit")
+        .withColumn("load_per_gate", F.col("predicted_ridership") / F.col("n_gates"))
+        .withColumn("n_missing_groups", F.col("count") - F.col("n_groups"))
+        .drop("count")
+    )

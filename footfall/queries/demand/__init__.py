@@ -55,3 +55,10 @@ def approx_load_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     series = Dataset(spark, data_dir).series()
     means = series.groupBy("group_key").agg(F.avg("ridership_4h").alias("ridership_mean"))
     return with_approx_load_class(materialize(means, "means"))
+
+
+def station_congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected ridership and load per gate for each station and coming period, to place staff."""
+    data = Dataset(spark, data_dir)
+    readings = clean_readings(data.table("raw_readings"))
+    return demand.station_congestion(readings, data.series(), data.table("stored_predictions"))

@@ -86,6 +86,13 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_reports.forecast_skill(data.table("stored_predictions"), data.series())
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90 percent range around every current forecast, and whether the actual fell inside."""
+    data = Dataset(spark, data_dir)
+    actuals = same_day_actuals(data.deltas())
+    return error_reports.forecast_intervals(data.table("stored_predictions"), actuals)
+
+
 def error_degradation(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
     """The groups' error in the last week against the week before, with the degraded flagged."""
     return error_reports.error_degradation(materialize(_totals(spark, data_dir), "totals"), factor)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import trials
+from footfall.operators.monitoring import forecast_errors
 from footfall.queries.dataset import Dataset
 
 
@@ -24,3 +25,11 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best RMSE so far through each search."""
     return trials.search_progress(Dataset(spark, data_dir).table("tracker_records"))
+
+
+def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each scheduler run tried, stored and predicted; its validation and real errors."""
+    table = Dataset(spark, data_dir).table
+    records = map(table, ("forecast_runs", "tracker_records", "param_files", "stored_predictions"))
+    pairs = forecast_errors(table("raw_readings"), table("stored_predictions"))
+    return trials.run_lineage(*records, pairs)
