@@ -22,6 +22,7 @@ GROUP_TALLIES = declare(group_key=TEXT, overall=_TALLY, periods=ArrayType(_TALLY
 _MISSING = -1e30
 # How many rows' worth of weight the coarser mean has in a finer one.
 _PRIOR_ROWS = 0.5
+_MAGNITUDES = 32
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Inputs:
 
     @property
     def names(self) -> tuple[str, ...]:
-        """All inputs, in the order of the feature vector, where the last fills two places."""
+        """All inputs, in the order of the feature vector, where the last fills three places."""
         return (*self.numeric, "group_key")
 
     def value_of(self, name: str) -> Column:
@@ -57,10 +58,12 @@ SHORT_HORIZON = Inputs("entries_4h", tuple(features.SHORT_HORIZON))
 
 @dataclass(frozen=True)
 class LabelSummary:
-    """The number of training rows and their mean label."""
+    """The number of training rows, and the mean and the range of their labels."""
 
     n_rows: int
     mean: float
+    lowest: float
+    highest: float
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,9 @@ class Encoder:
     is drawn slightly towards the coarser mean, which it equals where there were no training rows.
     Every group keeps values of its own, however many there are.
 
+    MLlib tries thresholds at quantiles, which pool a hub with groups a hundred times smaller. So
+    the order of magnitude of the period's mean is given as well, as a category.
+
     ``tallies`` stays a table and is joined to the rows; it is never gathered in one process.
     """
 
@@ -89,13 +95,18 @@ class Encoder:
         label = F.col(inputs.label)
         periods = [tally(F.when(_period() == period, label)) for period in range(PERIODS_PER_DAY)]
         per_group = rows.groupBy("group_key").agg(
-            tally(label).alias("overall"), F.array(*periods).alias("periods")
+            tally(label).alias("overall"),
+            F.array(*periods).alias("periods"),
+            F.min(label).alias("lowest"),
+            F.max(label).alias("highest"),
         )
         tallies = materialize(per_group, "tallies")
-        n_rows, total = tallies.agg(F.sum("overall.n_rows"), F.sum("overall.total")).first()
+        n_rows, total, *extremes = tallies.agg(
+            F.sum("overall.n_rows"), F.sum("overall.total"), F.min("lowest"), F.max("highest")
+        ).first()
         if not n_rows:
             raise ModelError("there are no rows to train on")
-        return cls(inputs, tallies, LabelSummary(n_rows, total / n_rows))
+        return cls(inputs, tallies, LabelSummary(n_rows, total / n_rows, *extremes))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
@@ -103,12 +114,28 @@ class Encoder:
         period_level = _smoothed_mean(F.get("_tallies.periods", _period()), level)
         values = [*map(self.inputs.value_of, self.inputs.numeric), level, period_level]
         named = {f"_input_{place}": value for place, value in enumerate(values)}
+        named["_magnitude"], nominal = self._magnitude(period_level)
 
         tallies = self.tallies.select("group_key", F.struct("overall", "periods").alias("_tallies"))
         known = rows.join(tallies, "group_key", "left").withColumns(named)
+        known = known.withMetadata("_magnitude", nominal)
         assembler = VectorAssembler(inputCols=list(named), outputCol="features")
         return assembler.transform(known).select(*rows.columns, "features")
 
+    def _magnitude(self, level: Column) -> tuple[Column, dict]:
+        """A level's step on a log scale over the labels' range, and the mark of such a category."""
+        # MLlib refuses more categories than rows.
+        last = min(_MAGNITUDES, self.summary.n_rows) - 1
+        low, high = (_log_scale(F.lit(end)) for end in (self.summary.lowest, self.summary.highest))
+        step = F.rint(F.zeroifnull(F.try_divide(_log_scale(level) - low, high - low)) * last)
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": last + 1}}
+        return F.greatest(F.lit(0.0), F.least(step, F.lit(last))), nominal
+
+
+def _log_scale(ridership: Column) -> Column:
+    """A logarithm that also takes zero and negative values, and is linear for small crowds."""
+    return F.signum(ridership) * F.log1p(F.abs(ridership) / 100)
+
 
 def _period() -> Column:
     return F.floor(F.col("hour") / (PERIOD // HOUR)).cast("int")
