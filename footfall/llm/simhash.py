@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.llm.components import component_roots, unite
 from footfall.llm.expressions import text_of
 from footfall.llm.golay import MAX_DISTANCE, fuzzy_keys
+from footfall.llm.words import offsets
 from footfall.operators.skew import shuffle_partitions
 from footfall.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 1 << 15
 _SAMPLED_PER_FULL_BUCKET = 32
+_SMALL_CELL, _PAIRS_AT_ONCE = 16, 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -76,7 +78,7 @@ def near_duplicates(
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = 4096
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = 32_768
 ) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
 
@@ -155,13 +157,35 @@ def _spanning_forest(
     """Link each fingerprint to the smallest one that close pairs within cells connect it to."""
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     bits, roots = fingerprints.view(np.uint64), np.arange(len(nodes))
-    rows, cell_ends = np.arange(len(cells)), np.searchsorted(cells, cells, side="right")
-    # All cells at once: compare each row with the one 1, 2, ... places on in its cell.
-    for gap in itertools.count(1):
-        rows = rows[rows + gap < cell_ends[rows]]
-        if not len(rows):
-            break
+    bounds = offsets(np.unique(cells, return_counts=True)[1])
+    sizes = np.diff(bounds)
+
+    firsts = np.arange(len(cells))
+    for start, end in zip(bounds[:-1][sizes > _SMALL_CELL], bounds[1:][sizes > _SMALL_CELL]):
+        firsts[start:end] = start + _flood(bits[start:end], max_distance)
+    roots = unite(roots, node_of, node_of[firsts])
+
+    # All small cells at once: compare each row with the one 1, 2, ... places on in its cell.
+    rows, ends = np.flatnonzero(np.repeat(sizes <= _SMALL_CELL, sizes)), bounds[1:].repeat(sizes)
+    for gap in range(1, _SMALL_CELL):
+        rows = rows[rows + gap < ends[rows]]
         close = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= max_distance]
         roots = unite(roots, node_of[close], node_of[close + gap])
     linked = nodes != nodes[roots]
     return nodes[linked], nodes[roots[linked]]
+
+
+def _flood(bits: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each fingerprint of a large cell, the place of the first one that it is connected to.
+
+    Those already reached are not compared with each other, so a dense crowd takes few steps.
+    """
+    firsts, unreached = np.arange(len(bits)), np.arange(len(bits))
+    while len(unreached) > 1:
+        first, frontier, unreached = unreached[0], unreached[:1], unreached[1:]
+        while len(frontier) and len(unreached):
+            frontier, newest = np.split(frontier, [-1 - _PAIRS_AT_ONCE // len(unreached)])
+            near = np.bitwise_count(bits[newest, None] ^ bits[unreached]).min(0) <= max_distance
+            firsts[unreached[near]] = first
+            frontier, unreached = np.append(frontier, unreached[near]), unreached[~near]
+    return firsts
