@@ -28,6 +28,8 @@ from footfall.sources.scratch import materialize
 
 # What an equal word, a changed word and an added or missing word do to an alignment's score.
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Counts are smoothed with this many unseen words, so that a few occurrences make no word common.
+_PRIOR_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -155,7 +157,7 @@ def _word_shares(rows: DataFrame, items: _Items) -> np.ndarray:
     totals = partial.groupBy("code").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(n_codes)
     counts[totals["code"].to_numpy()] = totals["count"].to_numpy()
-    return counts / max(counts.sum(), 1)
+    return counts / (counts.sum() + _PRIOR_WORDS)
 
 
 class _SeedIndex:

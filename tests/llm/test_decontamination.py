@@ -52,6 +52,12 @@ def test_copies_and_edited_copies_are_found_but_not_short_quotes(table, block_by
     )
 
 
+def test_an_edited_copy_is_found_in_a_corpus_of_one_document(table):
+    item = prose(0, 30)
+    edited = " ".join("other" if at % 4 == 3 else word for at, word in enumerate(item.split()))
+    assert find_leaks(table([(1, edited)]), table([(7, item)], ITEMS)).count() == 1
+
+
 def test_an_item_in_a_third_of_all_documents_is_no_common_phrase(table):
     item = prose(0, 20)
     docs = table([(n, prose(n, 20) if n % 3 else item) for n in range(1, 901)])
