@@ -40,6 +40,8 @@ _FURNITURE_WORDS = _names(
     " newsletter notice pagination popup promo related replies reply share sidebar social sponsor"
     " sponsored subscribe"
 )
+# An article with one of these names is the story, whatever else it is called.
+_STORY_NAMES = _names("content entry main post story")
 # Names such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -72,8 +74,10 @@ def read_lines(html: str) -> list[Line]:
     return reader.lines
 
 
-def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
+def _named_as_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    if tag == "article" and not _STORY_NAMES.isdisjoint(names.split()):
+        return False
     words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))
     return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
@@ -105,7 +109,7 @@ class _LineReader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         attributes = dict(attrs)
-        named = bool(attrs) and _named_as_furniture(attributes)
+        named = bool(attrs) and _named_as_furniture(tag, attributes)
         hidden = bool(attrs) and tag not in _WRAPPERS and _is_hidden(attributes)
         self._in_link |= tag == "a" and "href" in attributes
         if tag in _INLINE:
