@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 
+SEGMENT_TURNS = 256
+
 BEGIN, TURN, CONTENT, END = "<s>", "<|turn|>", "<|content|>", "</s>"
 # What no text may hold unescaped: the markers above, the opening of every placeholder, and the
 # instruction markers that common tokenizers read as special.
@@ -42,6 +44,11 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), text, *unused).cast(PART))
 
 
+def segment_of(turn: str, segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The segment of a conversation that the column ``turn`` puts a message in."""
+    return F.floor(F.col(turn) / segment_turns).alias("segment")
+
+
 class PartVisitor(ABC):
     """Builds one expression over a content part from one method for each type of part."""
 
@@ -115,7 +122,7 @@ def format_chats(
     messages: DataFrame,
     flattener: Flattener = Flattener(),
     trained_role: str = "assistant",
-    segment_turns: int = 256,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """One training text per conversation: ``<s>``, then ``<|turn|>role<|content|>parts</s>`` each.
 
@@ -167,14 +174,13 @@ def read_spans(formatted: Column, spans: Column) -> Column:
 
 def _flatten(messages: DataFrame, flattener: Flattener, segment_turns: int) -> DataFrame:
     """One row per part, with the number of its ``message`` in the segment and its ``place``."""
-    turn = F.col("turn").cast("long")
     parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(text_parts(F.lit("")))
     order = Window.partitionBy(*_SEGMENT).orderBy("turn", "role", "parts")
     return (
         messages.select(
             "conv_id",
-            F.floor(turn / segment_turns).alias("segment"),
-            turn.alias("turn"),
+            segment_of("turn", segment_turns),
+            F.col("turn").cast("long"),
             F.coalesce("role", F.lit("")).alias("role"),
             parts.alias("parts"),
         )
