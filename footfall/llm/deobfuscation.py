@@ -7,6 +7,7 @@ its disguise, and Viterbi decoding finds the path that a character language mode
 
 import itertools
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
 
@@ -33,10 +34,11 @@ _STATES = SYMBOLS ** (ORDER - 1)
 _SMOOTHING = 2.0
 
 _SPACED_OUT = re.compile(r" \S(?: \S){2,}(?!\w)")
-_DOUBLED = re.compile(r"(.)\1")
+_SUSPECT = re.compile(rf"(.)\1+|[{''.join(filter(str.isalpha, LOOKALIKES))}]")
+_SLOT = re.compile(r"(?P<plain>(?:([a-z])(?!\2))+)|(?P<other>.)(?P=other)*")
 _WORD = re.compile(r"[^\W_]+")
-_PUNCTUATION = ".,;:?\"'()[]"
-_CACHED_WORDS, _CACHED_LENGTH = 300_000, 40
+_PUNCTUATION = "".join(mark for mark in string.punctuation if mark not in LOOKALIKES)
+_CACHED_WORDS, _CACHED_LENGTH = 500_000, 40
 
 Lattice = Iterator[list[tuple[str, float]]]
 
@@ -86,9 +88,12 @@ def language_model(counts: np.ndarray) -> np.ndarray:
 
 
 def lattice(token: str) -> Lattice:
-    """For each run of one character, what it may stand for and at what cost."""
-    for character, run in itertools.groupby(token):
-        length = sum(1 for _ in run)
+    """For each plain stretch and each run of one character, its readings and their costs."""
+    for slot in _SLOT.finditer(token):
+        if slot["plain"]:
+            yield [(slot["plain"], 0.0)]
+            continue
+        character, length = slot["other"], len(slot[0])
         letters = [(letter, SWAP_COST) for letter in LOOKALIKES.get(character, "")]
         if character.isalpha():
             letters.append((character, 0.0))
@@ -117,7 +122,7 @@ class Restorer(dict):
 
     def __missing__(self, token: str) -> str:
         word = unicodedata.normalize("NFKC", token).lower().strip(_PUNCTUATION)
-        if not word.isalpha() or _DOUBLED.search(word) or not LOOKALIKES.keys().isdisjoint(word):
+        if not word.isalpha() or (_SUSPECT.search(word) and self._is_surprising(word)):
             word = self._decode(lattice(word)) if any(map(str.isalpha, word)) else word
             word = " ".join(_WORD.findall(word))
         if len(self) >= _CACHED_WORDS:
@@ -126,6 +131,18 @@ class Restorer(dict):
             self[token] = word
         return word
 
+    def _is_surprising(self, word: str) -> bool:
+        """Whether a word has more to decode than double letters that cost less than a disguise."""
+        for suspect in _SUSPECT.finditer(word):
+            if len(suspect[0]) != 2:
+                return True
+            grams = 0
+            for character in f"  {word} "[suspect.start() : suspect.start() + ORDER + 1]:
+                grams = grams * SYMBOLS + _symbol(character)
+            if self._costs[grams // SYMBOLS] + self._costs[grams % SYMBOLS**ORDER] > DOUBLING_COST:
+                return True
+        return False
+
     def _decode(self, slots: Lattice) -> str:
         """The cheapest path through a lattice. A state is the last three symbols of a path."""
         costs, paths = self._costs, {_GAP: (0.0, None)}
