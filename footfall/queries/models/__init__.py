@@ -1,5 +1,7 @@
 """Queries that tune, fit, score and examine forecasting models."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ from footfall.sources.run_log import RunLog
 from footfall.sources.scratch import materialize, new_folder
 from footfall.sources.tables import read_table
 
+# The folder of each session's latest next-interval study.
+_latest_study: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search tree parameters for the lowest error on the last day; one row per trial."""
@@ -111,15 +116,19 @@ def short_horizon_experiment(
 ) -> DataFrame:
     """Run the next-interval study from features to refit; predictions beside the truth."""
     source, folder = table_path(data_dir, "raw_readings"), new_folder(spark, "experiment")
+    _latest_study[spark] = folder
     return experiment.short_horizon_experiment(spark, source, folder, cutoff)
 
 
 def experiment_test_series(
     spark: SparkSession, data_dir: str, cutoff: str = EXPERIMENT_CUTOFF
 ) -> DataFrame:
-    """Run the next-interval study; its predictions for the first groups' test rows, for a chart."""
-    source, folder = table_path(data_dir, "raw_readings"), new_folder(spark, "experiment")
-    experiment.short_horizon_experiment(spark, source, folder, cutoff)
+    """The next-interval study's predictions for the first groups' test rows, for a chart.
+
+    If this session has already run the study on the same rows, its logged trials are not repeated.
+    """
+    folder = _latest_study.get(spark) or new_folder(spark, "experiment")
+    experiment.short_horizon_experiment(spark, table_path(data_dir, "raw_readings"), folder, cutoff)
     return experiment.compare_on_test_rows(spark, folder)
 
 
