@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.schemas import BOOLEAN, LONG, declare
+
 
 class Selection:
     """Lends an operator a view of ``docs`` with sound ids, and picks rows by its decisions.
@@ -14,17 +16,16 @@ class Selection:
     """
 
     def __init__(self, docs: DataFrame, inputs: Sequence[str] = ("text",)):
-        key = F.struct(
-            F.col("doc_id").isNull().alias("missing"),
-            F.col("doc_id").alias("id"),
-            F.xxhash64(*inputs).alias("content"),
-        ).alias("doc_id")
+        # The key gets the very type that it has once stored, or a join on it would shuffle again.
+        id_type = docs.schema["doc_id"].dataType
+        key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*inputs))
+        key = key.cast(declare(missing=BOOLEAN, id=id_type, content=LONG)).alias("doc_id")
         self.view = docs.select(key, *inputs)
         self._rows = docs.select(key, F.struct("*").alias("row"))
 
     def one_each(self, chosen: DataFrame) -> DataFrame:
         """One row of ``docs`` for each key in ``chosen``."""
-        return self._once(self._rows.join(chosen, "doc_id", "left_semi")).select("row.*")
+        return self._once(chosen.select("doc_id").distinct()).select("row.*")
 
     def without(self, rejected: DataFrame) -> DataFrame:
         """The rows of ``docs`` whose key is not in ``rejected``."""
@@ -34,15 +35,14 @@ class Selection:
         """Each row as often as ``plan`` says, numbered from 1 in a new or replaced ``copy``."""
         counts = plan.groupBy("doc_id").agg(F.sum(copies).alias("copies")).where("copies > 0")
         return (
-            self._once(self._rows.join(counts, "doc_id"))
+            self._once(counts)
             .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
             .select(F.col("row").withField("copy", F.col("copy")).alias("row"))
             .select("row.*")
         )
 
-    @staticmethod
-    def _once(rows: DataFrame) -> DataFrame:
-        """Of rows with the same key, the first by their other columns."""
+    def _once(self, decisions: DataFrame) -> DataFrame:
+        """Beside each decision, the row of its key that comes first by its other columns."""
         others = F.to_json(F.col("row").dropFields("text"))
         rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(others))
-        return rows.withColumn("rank", rank).where("rank = 1")
+        return self._rows.withColumn("rank", rank).where("rank = 1").join(decisions, "doc_id")
