@@ -22,6 +22,8 @@ FILTERS, FILTER_BYTES, STRIDE, CHANNELS = 16, 32, 8, 8
 CHUNK_BYTES = 16 * 1024
 
 _ECHO_BYTES, _ECHO_REACH = 8, 32
+# Products of this many windows are too small for BLAS to start threads, which stall on a busy host.
+_STACK = 32
 # Texts are padded with a byte that UTF-8 never uses.
 _PAD = b"\xff"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -87,8 +89,10 @@ class ByteNetwork(NamedTuple):
         for chunk in _chunks(text):
             embedded = table.take(chunk, axis=0).ravel()
             windows = sliding_window_view(embedded, FILTER_BYTES * CHANNELS)[:: STRIDE * CHANNELS]
-            responses = self.filters.reshape(FILTERS, -1) @ windows.copy().T
-            best, strongest = responses.argmax(axis=1), responses.max(axis=1)
+            places = np.arange(len(windows) + -len(windows) % _STACK) % len(windows)
+            stacked = windows[places.reshape(-1, _STACK)] @ self.filters.reshape(FILTERS, -1).T
+            responses = stacked.reshape(-1, FILTERS)
+            best, strongest = places[responses.argmax(axis=0)], responses.max(axis=0)
             higher = strongest > peaks
             peaks[higher] = strongest[higher]
             symbols[higher] = chunk[STRIDE * best[higher, None] + np.arange(FILTER_BYTES)]
