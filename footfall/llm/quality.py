@@ -33,8 +33,10 @@ def _chunks(text: bytes) -> Iterator[np.ndarray]:
     """The text as symbols, a byte plus 256 for an echo. Each filter window is in some chunk."""
     history = _ECHO_REACH + _ECHO_BYTES - 1
     overlap = FILTER_BYTES - STRIDE
-    padded = _PAD * history + text + _PAD * (FILTER_BYTES + -len(text) % STRIDE)
-    for start in range(0, len(text) + 1, CHUNK_BYTES):
+    # Only the empty text has a window of nothing but padding, so a filter can learn to spot it.
+    text = text or _PAD
+    padded = _PAD * history + text + _PAD * (overlap + -len(text) % STRIDE)
+    for start in range(0, len(text), CHUNK_BYTES):
         piece = padded[start : start + history + CHUNK_BYTES + overlap]
         grams = np.ndarray(len(piece) - _ECHO_BYTES + 1, "<u8", piece, strides=1)
         hashes = (grams * _GOLDEN_RATIO >> 32).astype(np.uint32)
