@@ -72,7 +72,12 @@ def test_page_texts_are_the_articles(spark, small_dir, sample):
     result = queries.page_texts(spark, small_dir).toArrow()
     expected = {page_id: article(page) for page_id, page in sample("pages", "page_id", "html")}
     assert dict(rows_of(result, "page_id", "text")) == expected
-    assert sum(result["n_shared"].to_pylist()) > 10 * sum(result["n_marked"].to_pylist())
+    # The sample pages get their templates at random, so a neighbour only sometimes has the same.
+    n_shared, n_marked = (sum(result[name].to_pylist()) for name in ("n_shared", "n_marked"))
+    furniture = [
+        re.findall('<li>|<footer>|class="ad"', page) for (page,) in sample("pages", "html")
+    ]
+    assert n_shared > 0 and n_shared + n_marked == sum(map(len, furniture))
 
 
 def test_personal_data_has_the_spans_of_the_plain_rules(spark, small_dir, sample):
