@@ -16,7 +16,6 @@ Extensions are compared by a 64-bit hash within a bucket that a second hash choo
 one false match is about 10^-7 for each bucket, at any size of corpus.
 """
 
-import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,7 +32,8 @@ from footfall.llm.expressions import text_of
 from footfall.llm.words import Words, offsets, window_keys
 from footfall.operators.skew import shuffle_partitions
 
-_PACKETS = "part int, sender int, payload binary"
+_PACKETS = "part int, sender int, payload binary, plain array<long>"
+_MIN_COMPRESSED_ENTRIES = 64
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start:long,end:long>>,"
     " text string"
@@ -207,30 +207,43 @@ class _Search:
 def _pack(sender: tuple, recipients: np.ndarray, keys: np.ndarray, *more: np.ndarray) -> pa.Table:
     """One packet for each run of equal ``recipients``, holding its keys and further columns.
 
-    Sorted keys are stored as differences, and bytes of like rank together, which compresses a key
-    to little more than the bits that set it apart from its neighbours.
+    A large packet has a ``payload``: sorted keys as differences, and bytes of like rank together,
+    which compresses a key to little more than the bits that set it apart from its neighbours. The
+    more shards a corpus has, the smaller its packets; those stay ``plain`` and are cut all at once.
     """
+    entries = np.stack([keys, *more], axis=1)
     firsts = np.flatnonzero(np.diff(recipients, prepend=-1))
-    compressor, payloads = zstandard.ZstdCompressor(level=1), []
-    for start, end in itertools.pairwise([*firsts, len(keys)]):
-        columns = [np.diff(keys[start:end], prepend=0), *(column[start:end] for column in more)]
-        payloads.append(compressor.compress(np.stack(columns, axis=1).view(np.uint8).T.tobytes()))
+    sizes = np.diff(firsts, append=len(entries))
+    is_small = sizes < _MIN_COMPRESSED_ENTRIES
+
+    compressor, payloads = zstandard.ZstdCompressor(level=1), np.full(len(firsts), None)
+    for at in np.flatnonzero(~is_small):
+        table = entries[firsts[at] : firsts[at] + sizes[at]].copy()
+        table[1:, 0] = np.diff(table[:, 0])
+        payloads[at] = compressor.compress(table.view(np.uint8).T.tobytes())
+    plain_bounds = offsets(sizes * is_small) * entries.shape[1]
+    plain = entries[is_small.repeat(sizes)].ravel()
     return pa.table(
         {
             "part": pa.array(recipients[firsts], pa.int32()),
             "sender": pa.repeat(sender[0], len(firsts)),
             "payload": pa.array(payloads, pa.binary()),
+            "plain": pa.ListArray.from_arrays(plain_bounds, plain),
         }
     )
 
 
 def _unpack(packets: pa.Table, n_columns: int) -> tuple[np.ndarray, ...]:
     """The sender of each entry in the packets, and then the columns given to :func:`_pack`."""
-    decompressor, tables = zstandard.ZstdDecompressor(), []
-    for payload in packets["payload"].to_pylist():
-        ranks = np.frombuffer(decompressor.decompress(payload), np.uint8).reshape(8 * n_columns, -1)
-        table = ranks.T.copy().view(np.int64)
+    plain = packets["plain"].combine_chunks()
+    tables = [plain.flatten().to_numpy().reshape(-1, n_columns)]
+    senders = [packets["sender"].to_numpy().repeat(plain.value_lengths().to_numpy() // n_columns)]
+
+    decompressor = zstandard.ZstdDecompressor()
+    for packet in packets.select(["sender", "payload"]).drop_null().to_pylist():
+        ranks = np.frombuffer(decompressor.decompress(packet["payload"]), np.uint8)
+        table = ranks.reshape(8 * n_columns, -1).T.copy().view(np.int64)
         table[:, 0] = np.cumsum(table[:, 0])
         tables.append(table)
-    senders = np.repeat(packets["sender"].to_numpy(), np.fromiter(map(len, tables), np.int64))
-    return senders, *np.concatenate([np.empty((0, n_columns), np.int64), *tables]).T
+        senders.append(np.full(len(table), packet["sender"], np.int32))
+    return np.concatenate(senders), *np.concatenate(tables).T

@@ -47,6 +47,11 @@ def test_tangled_repeats_match_a_search_of_all_windows(table, length, vocabulary
     assert_same_rows(cut, by_all_windows(docs, length))
 
 
+def test_long_repeats_are_found_among_large_and_small_packets(table):
+    docs = [(n, f"{prose(n, 20)} {prose(n % 3, 3000 if n < 6 else 15)}") for n in range(60)]
+    assert_same_rows(remove_repeats(table(docs), shard_bytes=8000), by_all_windows(docs, 13))
+
+
 def test_odd_documents_and_none_at_all(odd_docs):
     assert_same_rows(remove_repeats(odd_docs), by_all_windows(ODD_DOCUMENTS, 13))
     assert remove_repeats(odd_docs.limit(0)).isEmpty()
