@@ -40,6 +40,10 @@ class Sensitivity:
     rarer half of an item's n-grams are seeds in any case. An alignment scores 1 if it is as good as
     a copy of the whole item, or of ``full_words`` of a longer one. It is a leak from ``min_score``,
     if it is also worth ``min_words`` equal words or the whole item.
+
+    An excerpt worth ``excerpt_words`` equal words is a leak at any score. Stock phrases, such as an
+    instruction, do not count towards it: runs of ``min_words`` that ``stock_items`` different items
+    of one block share.
     """
 
     seed_words: int = 3
@@ -47,6 +51,8 @@ class Sensitivity:
     full_words: int = 50
     min_score: float = 0.5
     min_words: int = 8
+    excerpt_words: int = 13
+    stock_items: int = 5
 
 
 def find_leaks(
@@ -132,7 +138,9 @@ class _Items:
 
     def __init__(self, items: pa.Table):
         self.ids = items["item_id"].combine_chunks()
-        self.words = _plain_words(items["text"].combine_chunks())
+        texts = items["text"].combine_chunks()
+        self.words = _plain_words(texts)
+        self._text_numbers = texts.dictionary_encode().indices.to_numpy()
         self.vocabulary = self.words.values.unique()
         self.codes = self.encode(self.words)
 
@@ -141,6 +149,17 @@ class _Items:
         found = pc.index_in(words.values, self.vocabulary).fill_null(len(self.vocabulary))
         return found.to_numpy().astype(np.int64)
 
+    def without_stock_phrases(self, length: int, min_items: int) -> np.ndarray:
+        """The codes, with -1 throughout each run of ``length`` that ``min_items`` texts share."""
+        starts = self.words.window_starts(length)
+        keys = window_keys(self.codes.view(np.uint64), starts, length).view(np.int64)
+        held, _ = np.unique([keys, self._text_numbers[self.words.owner[starts]]], axis=1)
+        phrases, n_holders = np.unique(held, return_counts=True)
+        stock = starts[np.isin(keys, phrases[n_holders >= min_items])]
+        codes = self.codes.copy()
+        codes[stock[:, None] + np.arange(length)] = -1
+        return codes
+
 
 def _word_shares(rows: DataFrame, items: _Items) -> np.ndarray:
     """The share of all words in the corpus that each code has."""
@@ -165,6 +184,7 @@ class _SeedIndex:
 
     def __init__(self, items: _Items, shares: np.ndarray, sensitivity: Sensitivity):
         self._items, self._sensitivity = items, sensitivity
+        self._own = items.without_stock_phrases(sensitivity.min_words, sensitivity.stock_items)
         length = sensitivity.seed_words
         starts = items.words.window_starts(length)
         owners = items.words.owner[starts]
@@ -201,7 +221,9 @@ class _SeedIndex:
 
             points, item_end, end = smith_waterman(wanted, passage)
             score = min(1.0, points / (MATCH * min(len(wanted), rule.full_words)))
-            if score >= rule.min_score and points >= MATCH * min(len(wanted), rule.min_words):
+            is_copy = score >= rule.min_score and points >= MATCH * min(len(wanted), rule.min_words)
+            own, enough = self._own[bounds[item] : bounds[item + 1]], MATCH * rule.excerpt_words
+            if is_copy or (points >= enough and smith_waterman(own, passage)[0] >= enough):
                 _, _, length = smith_waterman(wanted[:item_end][::-1], passage[:end][::-1])
                 end += int(left - words.bounds[doc])
                 yield int(doc), int(item), score, end - length, end

@@ -52,6 +52,20 @@ def test_copies_and_edited_copies_are_found_but_not_short_quotes(table, block_by
     )
 
 
+def test_thirteen_words_of_a_long_item_are_a_leak_but_a_shared_instruction_is_not(table):
+    instruction, words = prose(90, 18), prose(0, 80).split()
+    items = [(n, f"{instruction} {prose(n, 80)}") for n in range(5)]
+    passages = [words[30:43], words[30:42], instruction.split()]
+    docs = [(n, f"before {' '.join(passage)} after") for n, passage in enumerate(passages)]
+    assert_same_rows(find_leaks(table(docs), table(items, ITEMS)), [(0, 0, 0.26, 1, 14)])
+
+
+def test_an_item_listed_many_times_is_no_stock_phrase(table):
+    items = [(n, prose(0, 80)) for n in range(6)]
+    leaks = find_leaks(table([(1, prose(0, 13))]), table(items, ITEMS))
+    assert_same_rows(leaks, [(1, n, 0.26, 0, 13) for n in range(6)])
+
+
 def test_an_edited_copy_is_found_in_a_corpus_of_one_document(table):
     item = prose(0, 30)
     edited = " ".join("other" if at % 4 == 3 else word for at, word in enumerate(item.split()))
