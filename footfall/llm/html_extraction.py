@@ -7,9 +7,11 @@ Two guards keep that from eating the article:
 * A neighbour that shares most of the article is a copy of the page, and says nothing about it.
 * Articles share a sentence by chance, so there a line goes only if several neighbours all have it.
 
-Differencing cannot see furniture that changes from page to page, such as reader comments, nor
-anything on a host with one page. What markup marks as furniture, or leaves outside a declared
-article, is therefore dropped afterwards.
+Reader comments and adverts change from page to page, but their heading does not. So a panel outside
+the article goes as a whole if its first line is shared.
+
+Differencing cannot see changing furniture without a heading, nor anything on a host with one page.
+What markup marks as furniture, or leaves outside a declared article, is dropped afterwards.
 """
 
 import math
@@ -38,6 +40,7 @@ _LINES = pa.struct(
         "signatures": pa.list_(pa.int64()),
         "zones": pa.list_(pa.int8()),
         "boxes": pa.list_(pa.int32()),
+        "panels": pa.list_(pa.int32()),
     }
 )
 _EXTRACT = pa.struct({"text": pa.string(), "n_shared": pa.int64(), "n_marked": pa.int64()})
@@ -100,6 +103,8 @@ def main_text(lines: Sequence[Line], neighbours: Sequence[Sequence[int]]) -> tup
 
     witnesses = [own for own in shared if 2 * characters(own & article) <= characters(article)]
     template = set().union(*witnesses) - article
+    panels = [range(at, at + lines[at].panel) for at in template]
+    template.update(*filter(article.isdisjoint, panels))
     if len(witnesses) >= MIN_WITNESSES:
         template |= set.intersection(*witnesses)
     left = [line for at, line in enumerate(lines) if at not in template]
@@ -170,5 +175,5 @@ def _side_by_side(lines: Sequence[Line]) -> tuple:
     return "\n".join(texts), *others
 
 
-def _as_lines(text: str, signatures: list[int], zones: list[int], boxes: list[int]) -> list[Line]:
-    return list(map(Line, text.split("\n"), signatures, zones, boxes))
+def _as_lines(text: str, **others: list[int]) -> list[Line]:
+    return list(map(Line, text.split("\n"), *others.values()))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ _INLINE = _names(
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names("audio canvas iframe noscript object script style svg template title video")
-_FURNITURE_TAGS = _names("aside button dialog footer form label menu nav select textarea")
+_FURNITURE_TAGS = _names("aside button dialog footer label menu nav select textarea")
 _CONTAINERS = _names("article body div main section td")
 _WRAPPERS = _names("body html main")
 # The open elements that a start tag closes, besides a paragraph.
@@ -49,12 +50,27 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Line(NamedTuple):
-    """A block of text. ``signature`` hashes it with its tags; ``box`` numbers its container."""
+    """A block of text. ``signature`` hashes it with its tags; ``box`` numbers its container.
+
+    A line that opens a *panel* has the number of its lines in ``panel``. That is a container of
+    several lines, without the page's title, that is not one of a series of like sections.
+    """
 
     text: str
     signature: int
     zone: int
     box: int
+    panel: int = 0
+
+
+class _Start(NamedTuple):
+    """An element's number and class, and how much of the page came before it."""
+
+    number: int
+    name: str | None
+    lines: int
+    characters: int
+    titles: int
 
 
 class _Element(NamedTuple):
@@ -63,15 +79,19 @@ class _Element(NamedTuple):
     zone: int
     box: int
     unseen: bool
+    start: _Start | None = None
 
 
 def read_lines(html: str) -> list[Line]:
-    """The page's blocks in order, with references decoded and white space collapsed."""
+    """The page's blocks in order, with references decoded and white space collapsed.
+
+    Some sites put the whole page in a form, or in a layout named after its sidebar. What holds the
+    title and most of the text is such a wrapper, not furniture, and the page is then read again.
+    """
     reader = _LineReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_line()
-    return reader.lines
+    lines = reader.read(html)
+    wrappers = reader.wrappers()
+    return _LineReader(wrappers).read(html) if wrappers else lines
 
 
 def _named_as_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -98,14 +118,38 @@ def _zone(tag: str, named_as_furniture: bool, outer: int) -> int:
 class _LineReader(HTMLParser):
     """Keeps the stack of open blocks, and forgives missing and stray end tags."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__()
-        self.lines: list[Line] = []
+        self._wrappers = wrappers
+        self._lines: list[Line] = []
         self._stack = [_Element("", 0, PLAIN, 0, False)]
         self._open = Counter()
         self._pieces: list[str] = []
-        self._n_boxes = 0
+        self._n_boxes = self._n_characters = self._n_titles = 0
         self._in_link = self._has_unlinked_text = False
+        self._paths: list[int] = []
+        # By its first line, the kind of the innermost container and its lines (0 with a title).
+        self._panels: dict[int, tuple[tuple, int]] = {}
+        # By its number, the characters of each piece of furniture that holds a title.
+        self._titled_furniture: dict[int, int] = {}
+
+    def read(self, html: str) -> list[Line]:
+        """The lines of a whole page."""
+        self.feed(html)
+        self.close()
+        self._end_line()
+        while len(self._stack) > 1:
+            self._pop()
+        alike = Counter(kind for kind, _ in self._panels.values())
+        for first, (kind, n_lines) in self._panels.items():
+            if alike[kind] == 1:
+                self._lines[first] = self._lines[first]._replace(panel=n_lines)
+        return self._lines
+
+    def wrappers(self) -> set[int]:
+        """The elements read as furniture that turned out to hold a title and most of the text."""
+        sizes = self._titled_furniture.items()
+        return {number for number, size in sizes if 2 * size > self._n_characters}
 
     def handle_starttag(self, tag, attrs):
         attributes = dict(attrs)
@@ -117,20 +161,23 @@ class _LineReader(HTMLParser):
             if tag not in _VOID and (named or hidden or self._open[tag]):
                 self._push(self._stack[-1]._replace(tag=tag, unseen=True))
             return
-        self.end_line()
+        self._end_line()
         if tag in _VOID:
             return
         while tag not in _UNSEEN and self._stack[-1].tag in ("p", *_CLOSES.get(tag, ())):
             self._pop()
         outer = self._stack[-1]
         self._n_boxes += 1
+        before = len(self._lines), self._n_characters, self._n_titles
+        is_furniture = (named or tag == "form") and self._n_boxes not in self._wrappers
         self._push(
             _Element(
                 tag,
                 path=xxhash.xxh3_64_intdigest(tag, outer.path),
-                zone=_zone(tag, named, outer.zone),
+                zone=_zone(tag, is_furniture, outer.zone),
                 box=self._n_boxes if tag in _CONTAINERS else outer.box,
                 unseen=outer.unseen or hidden or tag in _UNSEEN,
+                start=_Start(self._n_boxes, attributes.get("class"), *before),
             )
         )
 
@@ -138,7 +185,7 @@ class _LineReader(HTMLParser):
         self._in_link &= tag != "a"
         if self._open[tag]:
             if tag not in _INLINE:
-                self.end_line()
+                self._end_line()
             while self._pop() != tag:
                 pass
 
@@ -151,14 +198,17 @@ class _LineReader(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         """Finish the current line. Outside an article, a line of nothing but links is a menu."""
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             block = self._stack[-1]
             is_menu = not self._has_unlinked_text and block.zone != ARTICLE
             signature = xxhash.xxh3_64_intdigest(text, block.path) >> 1
             zone = FURNITURE if is_menu else block.zone
-            self.lines.append(Line(text, signature, zone, block.box))
+            self._lines.append(Line(text, signature, zone, block.box))
+            self._paths.append(block.path)
+            self._n_characters += len(text)
+            self._n_titles += block.tag == "h1"
         self._pieces, self._has_unlinked_text = [], False
 
     def _push(self, element: _Element) -> None:
@@ -166,6 +216,17 @@ class _LineReader(HTMLParser):
         self._open[element.tag] += 1
 
     def _pop(self) -> str:
-        tag = self._stack.pop().tag
-        self._open[tag] -= 1
-        return tag
+        element = self._stack.pop()
+        self._open[element.tag] -= 1
+        if element.tag in _CONTAINERS or element.tag == "form":
+            self._measure(element, self._stack[-1])
+        return element.tag
+
+    def _measure(self, closed: _Element, outer: _Element) -> None:
+        start = closed.start
+        n_lines, has_title = len(self._lines) - start.lines, self._n_titles > start.titles
+        if n_lines > 1:
+            kind = outer.box, start.name, self._paths[start.lines]
+            self._panels.setdefault(start.lines, (kind, 0 if has_title else n_lines))
+            if has_title and closed.zone == FURNITURE:
+                self._titled_furniture[start.number] = self._n_characters - start.characters
