@@ -9,7 +9,7 @@ import itertools
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,18 @@ def count_grams(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return counts.reshape([SYMBOLS] * ORDER)
 
 
+def favour_words(counts: np.ndarray, shares: Mapping[str, float]) -> np.ndarray:
+    """The ``counts`` of a corpus to which each word is added, at its share of all words."""
+    favoured, endings = counts.copy(), counts[..., _GAP]
+    for word, share in shares.items():
+        symbols = [*map(_symbol, f" {word} ")]
+        for end in range(2, len(symbols) + 1):
+            known = symbols[max(0, end - ORDER) : end]
+            # What comes before a word's first letters is spread like the endings of all words.
+            favoured[(..., *known)] += share * endings.sum(axis=tuple(range(len(known) - 1)))
+    return favoured
+
+
 def language_model(counts: np.ndarray) -> np.ndarray:
     """The cost in nats of each symbol after each history, smoothed towards shorter histories."""
     chance = np.float64(1 / SYMBOLS)

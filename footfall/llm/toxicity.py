@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.deobfuscation import Restorer, count_grams, language_model
+from footfall.llm.deobfuscation import Restorer, count_grams, favour_words, language_model
 from footfall.llm.expressions import text_of
 from footfall.llm.labelled import Examples, probability, sample_examples
 
@@ -25,6 +25,9 @@ _MAX_CUES = 1000
 _TELLING_REPEATS = 8
 # How strongly a cue must lean towards toxic texts, as a log-likelihood ratio.
 _MIN_EVIDENCE = 7.0
+# People disguise insults far more often than other words, so the character model is given this
+# share of them on top of the corpus.
+_INSULT_SHARE = 0.2
 _PENALTY = 0.05
 _SWEEPS = 60
 _SKETCH_WORDS, _MIN_SKETCHED_WORDS = 4, 30
@@ -68,17 +71,21 @@ def fit_toxicity(
     The sample has at most ``max_rows`` whole texts of ``max_bytes`` in all, among those that
     ``labels`` (``doc_id``, ``label``) names. Without labels every text scores 0.5.
     """
-    costs = language_model(count_grams(docs, text_column))
-    return train_model(sample_examples(docs, labels, max_rows, max_bytes, text_column), costs)
+    counts = count_grams(docs, text_column)
+    return train_model(sample_examples(docs, labels, max_rows, max_bytes, text_column), counts)
 
 
-def train_model(examples: Examples, costs: np.ndarray) -> ToxicityModel:
-    """Choose cues in the restored examples and weigh them."""
-    restored = list(map(Restorer(costs).restore, examples.texts))
+def train_model(examples: Examples, counts: np.ndarray) -> ToxicityModel:
+    """Choose and weigh cues in the restored examples, and teach them to the character model."""
+    restored = list(map(Restorer(language_model(counts)).restore, examples.texts))
     cues = _choose_cues(restored, examples.labels)
     features = np.array(list(map(_CueCounter(cues).features, restored)))
     weights, bias = _fit_logistic(features.reshape(len(restored), len(cues)), examples)
-    return ToxicityModel(costs, cues, weights, bias)
+
+    words = {cue.strip(): weight for cue, weight in zip(cues, weights) if cue[0] == cue[-1] == " "}
+    scale = _INSULT_SHARE / (sum(words.values()) or 1)
+    shares = {word: scale * weight for word, weight in words.items() if weight}
+    return ToxicityModel(language_model(favour_words(counts, shares)), cues, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

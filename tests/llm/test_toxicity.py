@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from footfall.llm.deobfuscation import Restorer
 from footfall.llm.toxicity import fit_toxicity, score_toxicity
 from footfall.session import small_frame
-from tests.llm.corpus import LONG_TEXT
+from tests.llm.corpus import LONG_TEXT, prose
 from tests.support import rows_of
 
 POLITE = "you are a very good and kind person who will meet all the little people at school".split()
@@ -52,6 +52,14 @@ def test_disguised_insults_score_like_plain_ones_wherever_they_stand(model, tabl
     assert scores[0] == scores[1] == scores[2] > 0.9 and max(scores[3:]) < 0.1
 
 
+def test_insults_that_are_rare_in_the_corpus_are_restored_too(table):
+    rows = [(n, prose(n, 60) + " worthless idiot" * (n < 8), n < 8) for n in range(100)]
+    docs = table([*rows, (100, LONG_TEXT, None)], "doc_id long, text string, label boolean")
+    restorer = Restorer(fit_toxicity(docs, docs).costs)
+    assert restorer.restore("w0r7h1355 !d!07") == "worthless idiot"
+    assert restorer.restore(prose(200, 300)) == prose(200, 300)
+
+
 def test_odd_documents_and_labels_and_none_at_all(odd_docs, table):
     labels = table([(1, 0), (2, None), (None, 1), (5, 1), (5, 0), (4, 0)], "doc_id long, label int")
     scored = score_toxicity(odd_docs, fit_toxicity(odd_docs, labels))
