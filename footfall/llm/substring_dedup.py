@@ -36,9 +36,11 @@ _PACKETS = "part int, sender int, payload binary, plain array<long>"
 _MIN_COMPRESSED_ENTRIES = 64
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start:long,end:long>>,"
-    " text string"
+    " text string, copies long"
 )
 _LAST_ID = 2**63 - 1
+_ID_BYTES = 8
+_COPIES_PER_CHUNK = 10_000
 
 
 def remove_repeats(
@@ -58,22 +60,46 @@ def remove_repeats(
     row of ``docs``; its other columns are ignored. Ids are whole numbers.
 
     A null text has no words, and a null id comes after all others. Repeats within one document, or
-    among rows with the same id, stay. An empty table gives no rows.
+    among rows with the same id, stay. Repeated rows are each returned; if those of one row would
+    overfill a shard, they are counted first and searched once. An empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError(f"min_words must be positive, not {min_words}")
-    n_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 1
+    rows = docs.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("doc_id", "text")
+    alike = rows.groupBy("doc_id", (F.octet_length("text") + _ID_BYTES).alias("size")).count()
+    n_bytes, repeated = alike.selectExpr("sum(size * count)", "max(size * (count - 1))").first()
     tasks = shuffle_partitions(docs)
-    search = _Search(min_words, parts=tasks * math.ceil(n_bytes / (tasks * shard_bytes)))
+    search = _Search(min_words, parts=tasks * math.ceil((n_bytes or 1) / (tasks * shard_bytes)))
+
+    if (repeated or 0) <= shard_bytes:
+        once = rows.withColumn("copies", F.lit(1).cast("long"))
+        return _cut_in_shards(once, search, tasks).drop("copies")
+    counted = rows.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return _repeat_rows(_cut_in_shards(counted, search, tasks), tasks)
+
+
+def _repeat_rows(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each row ``copies`` times, in chunks that spread over the tasks."""
+    firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_CHUNK))
+    last = F.least("copies", F.col("first") + _COPIES_PER_CHUNK - 1)
+    return (
+        rows.withColumn("first", F.explode(firsts))
+        .repartition(tasks, "doc_id", "text", "first")
+        .withColumn("copy", F.explode(F.sequence("first", last)))
+        .drop("copies", "first", "copy")
+    )
+
+
+def _cut_in_shards(docs: DataFrame, search: "_Search", tasks: int) -> DataFrame:
+    """Run the steps of ``search`` on shards and buckets in turn."""
 
     def by_part(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(tasks, "part").groupBy("part")
 
     def shards() -> GroupedData:
         # All three uses have the same plan, so Spark shuffles the texts once and reads them thrice.
-        rows = docs.select(F.col(id_column).cast("long"), text_of(text_column))
-        part = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(search.parts))
-        return by_part(rows.toDF("doc_id", "text").withColumn("part", part))
+        part = F.pmod(F.hash("doc_id", "text"), F.lit(search.parts))
+        return by_part(docs.withColumn("part", part))
 
     def in_buckets(step: Callable, packets: DataFrame) -> DataFrame:
         return by_part(packets).applyInArrow(lambda part, rows: step(part, rows), _PACKETS)
@@ -180,6 +206,7 @@ class _Search:
                 "n_removed": shard.counts - np.diff(kept_bounds),
                 "removed": self._maximal_stretches(shard, starts),
                 "text": pc.binary_join(kept, pa.scalar(" ", shard.values.type)),
+                "copies": docs["copies"],
             }
         )
 

@@ -52,6 +52,11 @@ def test_long_repeats_are_found_among_large_and_small_packets(table):
     assert_same_rows(remove_repeats(table(docs), shard_bytes=8000), by_all_windows(docs, 13))
 
 
+def test_a_row_repeated_beyond_a_shard_comes_back_as_often(table):
+    docs = [(n, prose(n, 20)) for n in range(30)] + [(None, prose(3, 25))] * 10_001
+    assert_same_rows(remove_repeats(table(docs), shard_bytes=200_000), by_all_windows(docs, 13))
+
+
 def test_odd_documents_and_none_at_all(odd_docs):
     assert_same_rows(remove_repeats(odd_docs), by_all_windows(ODD_DOCUMENTS, 13))
     assert remove_repeats(odd_docs.limit(0)).isEmpty()
