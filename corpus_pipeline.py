@@ -4,8 +4,14 @@ Each stage takes the documents that the one before it kept, and the data folder
 :mod:`footfall.llm.queries`. It returns them with the columns they came with, whatever those are
 called. A null text counts as empty and stays null, a null id comes after all others, and an empty
 table passes through.
+
+As a command, ``spark-submit corpus_pipeline.py DATA OUTPUT`` runs :func:`build`.
 """
 
+import argparse
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +22,11 @@ from footfall.llm.queries import MIX, SIMHASH, THRESHOLD, TOXICITY, read
 from footfall.llm.selection import Selection
 from footfall.llm.simhash import near_duplicates
 from footfall.llm.toxicity import fit_toxicity, score_toxicity
-from footfall.sources.scratch import materialize
+from footfall.queries.dataset import table_path
+from footfall.session import start_session
+from footfall.sources import files
+from footfall.sources.scratch import materialize, scope
+from footfall.sources.tables import append_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +76,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, folder: str) -> list[dict]:
+    """Like :func:`run`, but into ``folder``, where a stopped build finds its finished stages.
+
+    Returns each ``stage`` with its ``input`` and ``output`` table and its ``rows``; the last output
+    is the mix. A stage counts as finished for the path it read, so changed data needs a new folder.
+    Every attempt writes a table of its own, and none is overwritten or removed.
+    """
+    source, reports = table_path(sf_dir, "documents"), []
+    for name, stage in STAGES:
+        report = files.read_json(spark, f"{folder}/{name}.json")
+        if not report or report["input"] != source:
+            output = f"{folder}/{name}-{uuid.uuid4().hex}.parquet"
+            with scope():
+                n_rows = append_table(stage(spark, spark.read.parquet(source), sf_dir), output)
+            report = {"stage": name, "input": source, "output": output, "rows": n_rows}
+            files.write_json(spark, f"{folder}/{name}.json", report)
+        source = report["output"]
+        reports.append(report)
+    return reports
+
+
+def main() -> None:
+    """Build a training mix, and print a line of JSON for each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' tables; name it again to resume")
+    arguments = parser.parse_args()
+    for report in build(start_session("corpus-pipeline"), arguments.data, arguments.output):
+        print(json.dumps(report))
+
+
+if __name__ == "__main__":
+    main()
