@@ -36,6 +36,22 @@ def test_only_the_clean_originals_reach_the_mix(spark, data_dir):
     assert rows_of(mixed.groupBy("copy").count()) == [(1, 40), (2, 20)]
 
 
+def test_a_stopped_build_goes_on_after_its_finished_stages(spark, data_dir, tmp_path, monkeypatch):
+    def keep(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def build(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.build(spark, data_dir, str(tmp_path))
+
+    stop = keep("assert_true(doc_id < 0, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        build(keep("doc_id < 10"), stop)
+    reports = build(stop, keep("doc_id > 7"))
+    assert [report["rows"] for report in reports] == [10, 2]
+    assert rows_of(spark.read.parquet(reports[-1]["output"]), "doc_id") == [(8,), (9,)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_filters_take_odd_documents_and_none_at_all(spark, odd_docs, data_dir, name, stage):
     kept = stage(spark, odd_docs, data_dir)
