@@ -30,21 +30,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     This runs one job over the key columns alone, so pass rows that are cheap to read, such as a
     stored table. The condition also applies to any frame derived from them.
     """
+    return hot_keys_of_each(rows, keys)[0]
+
+
+def hot_keys_of_each(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """:func:`hot_keys` for several sets of key columns, from a single scan."""
     if _input_bytes(rows) < _setting(rows, SMALL_INPUT_BYTES):
-        return None
+        return [None] * len(key_sets)
     limit = _setting(rows, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    fingerprint = F.xxhash64(*keys)
+    fingerprints = [F.xxhash64(*keys) for keys in key_sets]
     found = (
-        rows.select(*keys)
+        rows.select(*sorted(set().union(*key_sets)))
         .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .select(F.posexplode(F.array(*fingerprints)).alias("key_set", "fingerprint"))
+        .groupBy("key_set", "fingerprint")
         .count()
         .where(F.col("count") >= limit * fraction)
         .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .take(_MAX_HOT_KEYS * len(key_sets))
     )
-    return fingerprint.isin([row.fingerprint for row in found]) if found else None
+    hot = [[row.fingerprint for row in found if row.key_set == at] for at in range(len(key_sets))]
+    return [column.isin(values) if values else None for column, values in zip(fingerprints, hot)]
 
 
 def spread_join(many: DataFrame, one: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import monitoring
 from footfall.operators.readings import clean_readings, difference
 from footfall.operators.series import same_day_actuals
-from footfall.operators.skew import hot_keys, spread_join
+from footfall.operators.skew import hot_keys_of_each, spread_join
 from footfall.schemas import (
     CLEAN_READINGS,
     DEVICE,
@@ -59,9 +59,9 @@ class LiveMonitoring:
         arrivals = self._arrivals.read(fresh.days)
 
         readings = arrivals.where("scp IS NOT NULL").select("*", monitoring.monitoring_date())
-        hot = hot_keys(readings, DEVICE)
+        hot, hot_days = hot_keys_of_each(readings, DEVICE, _GROUP_DAY)
         if batch_id > 0:
-            readings = spread_join(readings, touched, _GROUP_DAY, hot_keys(readings, _GROUP_DAY))
+            readings = spread_join(readings, touched, _GROUP_DAY, hot_days)
         predictions = arrivals.where("scp IS NULL").select(*PREDICTIONS.names)
         actuals = same_day_actuals(difference(readings, hot))
         totals = monitoring.error_totals(monitoring.pair_with_actuals(predictions, actuals))

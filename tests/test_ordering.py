@@ -34,6 +34,17 @@ def test_only_large_keys_are_hot(frame, rows):
     assert skew.hot_keys(table.where("key <> 'hot'"), ["key"]) is None
 
 
+def test_each_set_of_keys_has_its_own_hot_ones(frame, configure):
+    configure(skew.SMALL_INPUT_BYTES, 0)
+    configure(skew.HOT_KEY_ROWS, 50)
+    rows = [("hot", n) for n in range(1, 500)] + [(f"k{n}", 0) for n in range(500)]
+    table = frame(rows, SCHEMA)
+    by_key, by_value, by_both = skew.hot_keys_of_each(table, ["key"], ["value"], ["key", "value"])
+    assert set(rows_of(table.where(by_key), "key")) == {("hot",)}
+    assert set(rows_of(table.where(by_value), "value")) == {(0,)}
+    assert by_both is None
+
+
 def test_a_small_input_has_no_hot_keys(frame, configure):
     configure(skew.HOT_KEY_ROWS, 2)
     assert skew.hot_keys(frame([("hot", 1)] * 100, SCHEMA), ["key"]) is None
