@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
-from footfall.operators.ordering import fold_earlier, highest, lowest
+from footfall.operators.ordering import fold_earlier, highest, lowest, with_previous
 from footfall.operators.readings import READING_ORDER, SPIKE_LIMIT, group_key
 from footfall.operators.skew import HotKeys
 from footfall.schemas import DEVICE, SLOT
@@ -16,32 +16,30 @@ from footfall.schemas import DEVICE, SLOT
 _EXACT = "decimal(17, 12)"
 
 
-def landing_changes(readings: DataFrame, days: Sequence[dt.date], hot: HotKeys) -> DataFrame:
+def landing_changes(
+    readings: DataFrame, days: Sequence[dt.date], hot: HotKeys, tasks: int | None = None
+) -> DataFrame:
     """The new ``ridership_4h``, null if gone, of each slot that changed on ``valid_from``.
 
     ``readings`` are clean and have ``received_at``, and ``days`` are the sorted landing days to
     report on. Readings that landed on any other day count as having been there before.
     """
     step = F.array_position(F.lit(list(days)), clock.day_of("received_at"))
-    later, earlier = F.col("later"), F.col("earlier")
-    ridership = (later["entries"] - earlier["entries"]) + (later["exits"] - earlier["exits"])
-    kept = F.when((ridership >= 0) & (ridership < SPIKE_LIMIT), ridership).cast(_EXACT)
-
-    own_steps = Window.partitionBy(*SLOT, *DEVICE, "later", "is_copy").orderBy("step")
     steps = Window.partitionBy(*SLOT).orderBy("step")
     value = F.when(F.sum("n_kept").over(steps) > 0, F.sum("ridership").over(steps))
 
-    def change_of(amount: Column) -> Column:
-        return amount - F.zeroifnull(F.lag(amount).over(own_steps))
-
+    # Most intervals hold for good once their reading lands. Only the others need a search.
+    rows = _in_final_order(readings.withColumn("step", step), hot, tasks)
+    final = rows.where(~F.col("is_revised")).select(
+        group_key(),
+        "later.datetime",
+        "later.step",
+        _kept().alias("ridership"),
+        F.lit(1).alias("n_kept"),
+    )
     return (
-        _intervals(readings.withColumn("step", step), len(days), hot)
-        .select("*", group_key(), later["datetime"].alias("datetime"))
-        .groupBy(*SLOT, *DEVICE, "later", "is_copy", "step")
-        .agg(F.max("earlier").alias("earlier"))
-        .withColumn("earlier", F.max("earlier").over(own_steps))
-        .withColumn("ridership", change_of(F.zeroifnull(kept)))
-        .withColumn("n_kept", change_of(kept.isNotNull().cast("int")))
+        final.dropna(subset="ridership")
+        .unionByName(_revisions(rows, len(days), hot))
         .groupBy(*SLOT, "step")
         .agg(F.sum("ridership").alias("ridership"), F.sum("n_kept").alias("n_kept"))
         .withColumn("value", value)
@@ -55,6 +53,72 @@ def landing_changes(readings: DataFrame, days: Sequence[dt.date], hot: HotKeys)
     )
 
 
+def _kept() -> Column:
+    """The traffic between the readings ``earlier`` and ``later``; null unless it is plausible."""
+    later, earlier = F.col("later"), F.col("earlier")
+    ridership = (later["entries"] - earlier["entries"]) + (later["exits"] - earlier["exits"])
+    return F.when((ridership >= 0) & (ridership < SPIKE_LIMIT), ridership).cast(_EXACT)
+
+
+def _in_final_order(readings: DataFrame, hot: HotKeys, tasks: int | None) -> DataFrame:
+    """Each reading as ``later``, beside the ``earlier`` one that it follows once all have landed.
+
+    A reading ``is_overtaken`` if one after it landed sooner, and ``is_revised`` if it follows an
+    overtaken one. Copies that land together are neither, but for the first: nothing can part them.
+    """
+    order, step = [*READING_ORDER, "step"], F.col("step")
+    paired = with_previous(readings.select(*DEVICE, *order), DEVICE, order, hot, tasks)
+    paired = fold_earlier(paired, DEVICE, [F.desc("position")], {"soonest": lowest(step)}, hot)
+    earlier = F.struct(*[F.col(f"previous_{column}").alias(column) for column in order])
+    later, soonest = F.struct(*order), F.least(step, "soonest")
+    is_new = ~earlier.eqNullSafe(later)
+    return paired.select(
+        *DEVICE,
+        F.when(F.col("position") > 1, earlier).alias("earlier"),
+        later.alias("later"),
+        (is_new & (step > soonest)).alias("is_overtaken"),
+        (is_new & (F.zeroifnull("previous_step") > soonest)).alias("is_revised"),
+    )
+
+
+def _revisions(rows: DataFrame, n_steps: int, hot: HotKeys) -> DataFrame:
+    """What each step adds to the ``ridership`` and ``n_kept`` of the revised readings.
+
+    All that such a reading can ever follow is the run of overtaken ones before it, and the reading
+    before that run.
+    """
+    is_revised = F.col("is_revised")
+    itself = F.struct(F.col("later").alias("reading"), is_revised)
+    before_run = F.struct(F.when(~is_revised, F.col("earlier")).alias("reading"), is_revised)
+    involved = (
+        rows.where(F.col("is_overtaken") | is_revised)
+        .select(*DEVICE, F.inline(F.array(itself, before_run)))
+        .where(F.col("reading").isNotNull())
+        .groupBy(*DEVICE, "reading")
+        .agg(F.max(is_revised).alias("is_revised"))
+        .select(*DEVICE, F.col("reading").withField("is_revised", is_revised).alias("reading"))
+    )
+    own_steps = Window.partitionBy(*DEVICE, "later").orderBy("step")
+
+    def change_of(amount: Column) -> Column:
+        return amount - F.zeroifnull(F.lag(amount).over(own_steps))
+
+    return (
+        _intervals(involved, n_steps, hot)
+        .where("later.is_revised")
+        .groupBy(*DEVICE, "later", "step")
+        .agg(F.max("earlier").alias("earlier"))
+        .withColumn("earlier", F.max("earlier").over(own_steps))
+        .select(
+            group_key(),
+            "later.datetime",
+            "step",
+            change_of(F.zeroifnull(_kept())).alias("ridership"),
+            change_of(_kept().isNotNull().cast("int")).alias("n_kept"),
+        )
+    )
+
+
 def _intervals(readings: DataFrame, n_steps: int, hot: HotKeys) -> DataFrame:
     """Pairs of an ``earlier`` and a ``later`` reading that may be neighbours from ``step`` on.
 
@@ -68,22 +132,13 @@ def _intervals(readings: DataFrame, n_steps: int, hot: HotKeys) -> DataFrame:
     same_step, is_late = level < 0, F.getbit(step, F.greatest(level, F.lit(0))) == 1
     present = F.when(same_step | ~is_late, reading)
     keys = [*DEVICE, "level", "block"]
-    rows = (
-        readings.groupBy(*DEVICE, F.struct(*READING_ORDER, "step").alias("reading"))
-        .count()
-        .withColumn("level", F.explode(F.lit(list(range(-1, n_steps.bit_length())))))
-        .withColumn("block", F.call_function("shiftright", step, level + 1))
-    )
+    rows = readings.withColumn("level", F.explode(F.lit(list(range(-1, n_steps.bit_length())))))
+    rows = rows.withColumn("block", F.call_function("shiftright", step, level + 1))
     rows = fold_earlier(rows, keys, [reading], {"before": highest(present)}, hot)
     rows = fold_earlier(rows, keys, [reading.desc()], {"after": lowest(present)}, hot)
 
-    def pair(earlier: Column, later: Column, is_copy: bool = False) -> Column:
-        flag = F.lit(is_copy).alias("is_copy")
-        return F.struct(earlier.alias("earlier"), later.alias("later"), flag)
+    def pair(earlier: Column, later: Column) -> Column:
+        return F.struct(earlier.alias("earlier"), later.alias("later"))
 
-    # Copies that land together add an interval without traffic, which no reading can come between.
-    copy = F.when(same_step & (F.col("count") > 1), reading)
-    pairs = F.array(
-        pair(F.col("before"), reading), pair(reading, F.col("after")), pair(copy, copy, True)
-    )
+    pairs = F.array(pair(F.col("before"), reading), pair(reading, F.col("after")))
     return rows.where(same_step | is_late).select(*DEVICE, step, F.inline(pairs)).dropna()

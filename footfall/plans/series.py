@@ -10,7 +10,7 @@ from footfall.functions.clock import Day, Moment
 from footfall.operators.readings import clean_readings
 from footfall.operators.revision import Revision, device_calendar, with_reading_date
 from footfall.operators.series import ridership_series, series_changes
-from footfall.operators.skew import hot_keys
+from footfall.operators.skew import hot_keys, sort_tasks
 from footfall.operators.versions import landing_changes
 from footfall.schemas import DATE, DEVICE, RECEIVED_READINGS, SERIES, SLOT, declare
 from footfall.session import cached
@@ -99,7 +99,7 @@ class SeriesHistory:
             nearby = revision.context(readings, hot)
             changes = revision.only_stale(landing_changes(nearby, days, hot))
         else:
-            changes = landing_changes(readings, days, hot)
+            changes = landing_changes(readings, days, hot, sort_tasks(raw))
         self._table.overwrite(changes, map(self._table.partition, days))
         files.write_json(self._spark, self._progress, str(days[-1]))
         return self.versions()
