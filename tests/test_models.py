@@ -6,11 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from footfall.errors import ModelError
-from footfall.models import diagnostics, search
+from footfall.models import boosting, diagnostics, histograms, search
 from footfall.models.encoding import DAY_AHEAD
 from footfall.models.forecaster import (
     ROWS_PER_TASK_SETTING,
@@ -29,7 +29,7 @@ from footfall.session import small_frame
 from footfall.sources import files
 from footfall.sources.run_log import Run
 from footfall.sources.scratch import materialize
-from tests.support import Stop, assert_same_rows, at, network, rows_of
+from tests.support import Stop, assert_same_rows, at, network, rows_of, stop_at_call
 
 SHALLOW = TreeParams(max_depth=3)
 MONDAY = at("2022-05-23")
@@ -92,6 +92,45 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(features, forecaster):
     assert rows_of(again.predict(features)) == rows_of(forecaster.predict(features))
 
 
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    """More rows than are sampled for thresholds, with zeros, missing lags and uneven groups."""
+    level = F.col("id") % 97 * 7.0
+    lags = {
+        name: F.when(F.rand(seed) > 0.1, F.round(level * F.rand(seed + 10)))
+        for seed, name in enumerate(DAY_AHEAD.history)
+    }
+    rows = spark.range(0, 20_000, numPartitions=1).withColumns(
+        {
+            "group_key": (F.col("id") % 97).cast("string"),
+            "datetime": F.timestamp_seconds("id").cast("timestamp_ntz"),
+            "ridership_4h": F.round(level * (1 + F.col("id") % 6) * (1 + F.rand(5))),
+            "hour": (F.col("id") % 6 * 4).cast("int"),
+            "day_of_week": (F.col("id") % 7).cast("int"),
+            **lags,
+        }
+    )
+    return materialize(rows.select(*FEATURES.names), "test")
+
+
+@pytest.mark.parametrize("rows_per_task, tasks", [(50_000, 1), (3_000, 4)])
+def test_binned_rows_give_the_trees_of_mllib_in_fewer_tasks(
+    many_rows, configure, monkeypatch, rows_per_task, tasks
+):
+    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+    for name in ("_BLOCKS_PER_TASK", "_NODES_PER_REDUCER", "_TREES_PER_CHECKPOINT"):
+        monkeypatch.setattr(boosting, name, 2)
+    monkeypatch.setattr(histograms, "_NODES_PER_PASS", 5)
+    params = TreeParams(max_depth=4)
+    with training_set(many_rows, DAY_AHEAD) as training:
+        expected = training.fit_with(params.regressor(3))
+        stop_at_call(monkeypatch, GBTRegressor, "fit")
+        fitted = training.fit(params, 3)
+        assert training.binned.blocks.getNumPartitions() == tasks
+    assert fitted.model.totalNumNodes == expected.model.totalNumNodes
+    assert_same_rows(fitted.predict(many_rows), expected.predict(many_rows))
+
+
 def test_odd_inputs_get_finite_predictions(frame, forecaster):
     rows = [("G1_U", MONDAY, 0, missing, 50, None, 8, 0) for missing in (None, -1, math.nan)]
     rows += [(unknown, MONDAY, None, 1e12, -1e12, math.inf, None, 0) for unknown in ("new", None)]
