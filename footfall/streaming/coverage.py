@@ -12,7 +12,7 @@ from footfall.functions import clock
 from footfall.functions.clock import DAY, HISTORY_DAYS
 from footfall.operators.quality import reporting_coverage
 from footfall.operators.readings import clean_readings, group_key
-from footfall.operators.skew import hot_keys_of_each, spread_join
+from footfall.operators.skew import hot_keys_of_each, sort_tasks, spread_join
 from footfall.schemas import (
     BOOLEAN,
     DATE,
@@ -74,10 +74,12 @@ class ReportingCoverage:
         touched = _in_periods(fresh.rows).select(*_PERIOD).distinct()
         reports = _in_periods(self._reports.read(fresh.days))
         hot, hot_periods = hot_keys_of_each(reports, DEVICE, _PERIOD)
+        tasks = sort_tasks(reports)
         if batch_id > 0:
             reports = spread_join(reports, touched, _PERIOD, hot_periods)
-        counts = reporting_coverage(reports, hot).withColumn("day", clock.day_of("period_start"))
-        self._coverage.revise(touched, counts, batch_id)
+        counts = reporting_coverage(reports, hot, tasks)
+        dated = counts.withColumn("day", clock.day_of("period_start"))
+        self._coverage.revise(touched, dated, batch_id)
 
 
 def _in_periods(reports: DataFrame) -> DataFrame:

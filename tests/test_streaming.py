@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.operators import skew
+from footfall.operators import quality, skew
 from footfall.operators.series import ridership_series
 from footfall.queries.dataset import table_path
 from footfall.schemas import FEED_RESPONSES, RECEIVED_READINGS, SERIES
@@ -163,3 +163,20 @@ def test_readings_past_the_deadline_are_reported_and_not_counted(spark, land, tm
     ]
     assert rows_of(job.run(land(rows))) == [("A_U", at("2022-05-01 04:00"), 1, 1)]
     assert job.n_too_late() == 1
+
+
+def test_coverage_sorts_reports_in_tasks_of_bounded_size(
+    spark, land, tmp_path, configure, monkeypatch
+):
+    configure(skew.ROWS_PER_SORT, 40)
+    tasks, pair = [], quality.with_previous
+
+    def counting(*arguments):
+        paired = pair(*arguments)
+        tasks.append(paired.rdd.getNumPartitions())
+        return paired
+
+    monkeypatch.setattr(quality, "with_previous", counting)
+    counts = ReportingCoverage(spark, str(tmp_path / "job")).run(land(network()))
+    assert rows_of(counts, "n_devices", "n_readings") == [(1, 1)] * 576
+    assert min(tasks) >= 576 / 40
