@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from footfall.operators import skew
 from footfall.operators.feed import with_records
 from footfall.plans.ingest import current_readings
 from footfall.queries.catalog import QUERIES
@@ -11,7 +12,7 @@ from footfall.queries.dataset import Dataset
 from footfall.schemas import PREDICTIONS
 from footfall.sources import tables
 from footfall.sources.scratch import materialize
-from tests.support import prediction
+from tests.support import assert_matches_sql, prediction
 
 
 @pytest.fixture
@@ -48,6 +49,14 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_readings_are_differenced_in_tasks_of_bounded_size(spark, tiny_dir, configure):
+    configure(skew.ROWS_PER_SORT, 400)
+    data = Dataset(spark, tiny_dir)
+    assert data.deltas().rdd.getNumPartitions() >= data.table("raw_readings").count() / 400 > 1
+    counts = QUERIES["stage_row_counts"](spark, tiny_dir)
+    assert_matches_sql(counts, "stage_row_counts", tiny_dir)
+
+
 def test_the_series_reads_only_the_columns_it_needs(plan_of):
     assert not re.search("description|line_name|division|received_at", plan_of("ridership_series"))
 
