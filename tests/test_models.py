@@ -15,6 +15,7 @@ from footfall.models.encoding import DAY_AHEAD
 from footfall.models.forecaster import (
     ROWS_PER_TASK_SETTING,
     Forecaster,
+    TrainingSet,
     errors_of,
     fit_forecaster,
     training_set,
@@ -240,3 +241,8 @@ def test_seasonal_totals_agree_on_an_uneven_series(features):
     for margin in (fitted.group_key, fitted.datetime.dt.hour // 4, fitted.datetime.dt.weekday):
         totals = fitted.groupby(margin)[["ridership_4h", "fitted_ridership"]].sum()
         np.testing.assert_allclose(totals.fitted_ridership, totals.ridership_4h, rtol=1e-6)
+
+
+def test_the_boosting_curve_encodes_only_the_validation_rows_anew(features, monkeypatch):
+    stop_at_call(monkeypatch, TrainingSet, "encode", call=2)
+    assert diagnostics.boosting_curve(features, SHALLOW, n_trees=2).count() == 2
