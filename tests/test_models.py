@@ -246,3 +246,15 @@ def test_seasonal_totals_agree_on_an_uneven_series(features):
 def test_the_boosting_curve_encodes_only_the_validation_rows_anew(features, monkeypatch):
     stop_at_call(monkeypatch, TrainingSet, "encode", call=2)
     assert diagnostics.boosting_curve(features, SHALLOW, n_trees=2).count() == 2
+
+
+def test_more_trees_on_few_rows_take_no_more_jobs(spark, features):
+    context, jobs = spark.sparkContext, []
+    with training_set(features, DAY_AHEAD) as training:
+        for n_trees in (2, 12):
+            context.setLocalProperty("spark.jobGroup.id", f"{n_trees} trees")
+            assert training.fit(SHALLOW, n_trees).model.getNumTrees == n_trees
+            context.setLocalProperty("spark.jobGroup.id", None)
+            context._jsc.sc().listenerBus().waitUntilEmpty()
+            jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{n_trees} trees")))
+    assert jobs[0] == jobs[1] > 0
