@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
@@ -258,3 +259,10 @@ def test_more_trees_on_few_rows_take_no_more_jobs(spark, features):
             context._jsc.sc().listenerBus().waitUntilEmpty()
             jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{n_trees} trees")))
     assert jobs[0] == jobs[1] > 0
+
+
+def test_a_fit_builds_no_vector_per_row(features, forecaster, monkeypatch):
+    with monkeypatch.context() as patch:
+        stop_at_call(patch, VectorAssembler, "transform")
+        fitted = fit_forecaster(features, SHALLOW)
+    assert rows_of(fitted.predict(features)) == rows_of(forecaster.predict(features))
