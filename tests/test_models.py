@@ -266,3 +266,38 @@ def test_a_fit_builds_no_vector_per_row(features, forecaster, monkeypatch):
         stop_at_call(patch, VectorAssembler, "transform")
         fitted = fit_forecaster(features, SHALLOW)
     assert rows_of(fitted.predict(features)) == rows_of(forecaster.predict(features))
+
+
+@pytest.fixture
+def in_four_tasks(many_rows, configure, monkeypatch):
+    configure(ROWS_PER_TASK_SETTING, 3_000)
+    monkeypatch.setattr(boosting, "_BLOCKS_PER_TASK", 2)
+    with training_set(many_rows, DAY_AHEAD) as training:
+        yield training
+
+
+def cached_bytes(spark) -> dict[int, int]:
+    """The size of each cached RDD, by its id."""
+    context = spark.sparkContext._jsc
+    context.sc().listenerBus().waitUntilEmpty()
+    held, stored = context.getPersistentRDDs(), context.sc().getRDDStorageInfo()
+    return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in stored if rdd.id() in held}
+
+
+def test_a_fit_caches_one_number_per_row(spark, in_four_tasks, monkeypatch):
+    shared, own, grow = cached_bytes(spark), [], histograms.Growth.grow
+
+    def grow_and_weigh(growth, examine):
+        tree = grow(growth, examine)
+        own.append(sum(size for rdd, size in cached_bytes(spark).items() if rdd not in shared))
+        return tree
+
+    class Weighed(histograms.Growth):
+        grow = grow_and_weigh
+
+        def __reduce__(self):
+            return histograms.Growth, astuple(self)
+
+    monkeypatch.setattr(boosting, "Growth", Weighed)
+    in_four_tasks.fit(SHALLOW, n_trees=3)
+    assert 8 <= max(own) / in_four_tasks.encoder.summary.n_rows < 9
