@@ -301,3 +301,15 @@ def test_a_fit_caches_one_number_per_row(spark, in_four_tasks, monkeypatch):
     monkeypatch.setattr(boosting, "Growth", Weighed)
     in_four_tasks.fit(SHALLOW, n_trees=3)
     assert 8 <= max(own) / in_four_tasks.encoder.summary.n_rows < 9
+
+
+def test_a_single_fit_holds_only_the_binned_rows(spark, many_rows, monkeypatch):
+    others, own, fit = cached_bytes(spark), [], TrainingSet.fit
+
+    def weigh_and_fit(training, params):
+        own.extend(size for rdd, size in cached_bytes(spark).items() if rdd not in others)
+        return fit(training, params)
+
+    monkeypatch.setattr(TrainingSet, "fit", weigh_and_fit)
+    n_rows = fit_forecaster(many_rows, SHALLOW).encoder.summary.n_rows
+    assert 16 <= sum(own) / n_rows < 17
