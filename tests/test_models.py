@@ -6,12 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from footfall.errors import ModelError
-from footfall.models import boosting, diagnostics, histograms, search
+from footfall.models import boosting, diagnostics, histograms, passes, search
 from footfall.models.encoding import DAY_AHEAD
 from footfall.models.forecaster import (
     ROWS_PER_TASK_SETTING,
@@ -19,6 +20,7 @@ from footfall.models.forecaster import (
     TrainingSet,
     errors_of,
     fit_forecaster,
+    side_by_side,
     training_set,
 )
 from footfall.models.params import TreeParams
@@ -313,3 +315,37 @@ def test_a_single_fit_holds_only_the_binned_rows(spark, many_rows, monkeypatch):
     monkeypatch.setattr(TrainingSet, "fit", weigh_and_fit)
     n_rows = fit_forecaster(many_rows, SHALLOW).encoder.summary.n_rows
     assert 16 <= sum(own) / n_rows < 17
+
+
+@pytest.fixture
+def few_cores(monkeypatch) -> None:
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+
+
+def test_fits_side_by_side_share_passes_but_neither_sums_nor_failures(
+    spark, few_cores, in_four_tasks, monkeypatch
+):
+    monkeypatch.setattr(boosting, "_NODES_PER_REDUCER", 1)
+    tried = [TreeParams(2 + n % 2, 1 + 500 * n, learning_rate=1 / (n + 1)) for n in range(6)]
+
+    def trees(params: TreeParams) -> str | None:
+        try:
+            return in_four_tasks.fit(params, n_trees=2).model.toDebugString.partition("\n")[2]
+        except Stop:
+            return None
+
+    alone, shared, faulty, find_splits = list(map(trees, tried)), [], [], passes.find_splits
+
+    def fail_one_fit(blocks, levels):
+        if len(levels) > 1:
+            faulty.append(levels[0].growth.min_rows)
+        if any(level.growth.min_rows in faulty[:1] for level in levels):
+            raise Stop
+        shared.append(len(levels))
+        return find_splits(blocks, levels)
+
+    monkeypatch.setattr(passes, "find_splits", fail_one_fit)
+    together = side_by_side(spark, trees, tried, len(tried))
+    assert len(set(alone)) == len(tried) and max(shared) > 1
+    alone[[params.min_child_weight for params in tried].index(faulty[0])] = None
+    assert together == alone
