@@ -349,3 +349,17 @@ def test_fits_side_by_side_share_passes_but_neither_sums_nor_failures(
     assert len(set(alone)) == len(tried) and max(shared) > 1
     alone[[params.min_child_weight for params in tried].index(faulty[0])] = None
     assert together == alone
+
+
+def test_three_parts_give_the_same_trees_without_a_job_per_level(many_rows, configure, monkeypatch):
+    def trees() -> str:
+        with training_set(many_rows, DAY_AHEAD) as training:
+            return training.fit(SHALLOW, n_trees=3).model.toDebugString.partition("\n")[2]
+
+    configure(ROWS_PER_TASK_SETTING, 3_000)
+    monkeypatch.setattr(boosting, "_BLOCKS_PER_TASK", 3)
+    with monkeypatch.context() as patch:
+        stop_at_call(patch, passes, "find_splits")
+        in_one_job = trees()
+    monkeypatch.setattr(boosting, "_FEWEST_TASKS", 3)
+    assert in_one_job == trees()
