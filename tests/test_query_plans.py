@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from footfall.operators import skew
+from footfall.operators import feed, skew
 from footfall.operators.feed import with_records
+from footfall.operators.monitoring import pair_with_actuals
+from footfall.plans.daily import DailyRun
 from footfall.plans.ingest import current_readings
 from footfall.queries.catalog import QUERIES
 from footfall.queries.dataset import Dataset
-from footfall.schemas import PREDICTIONS
+from footfall.schemas import ACTUALS, FEED_RESPONSES, PREDICTIONS
 from footfall.sources import tables
 from footfall.sources.scratch import materialize
-from tests.support import assert_matches_sql, prediction
+from tests.support import assert_matches_sql, assert_same_rows, at, prediction, response
 
 
 @pytest.fixture
@@ -81,3 +83,46 @@ def test_reading_a_day_of_predictions_prunes_the_others(spark, frame, plan_of, t
     tables.append_predictions(frame([prediction("2022-05-04", 1.0)], PREDICTIONS), str(tmp_path))
     one_day = tables.read_predictions_for(spark, str(tmp_path), "2022-05-04")
     assert re.search(r"PartitionFilters: .*forecast_date#\d+ = 2022-05-04", plan_of(one_day))
+
+
+@pytest.fixture
+def forecast_day(spark, frame, tmp_path):
+    """Predictions and actuals, stored where a daily run in ``tmp_path`` keeps them."""
+    repeated = [prediction("2022-05-19 04:00", 7.0)] * 4
+    unmatched = [prediction("2022-05-19 08:00", 1.0), prediction("2022-05-19 04:00", 2.0, None)]
+    actual = {"group_key": "A_U", "datetime": at("2022-05-19 04:00"), "actual_ridership": 10.0}
+
+    def store(name, rows, schema):
+        tables.replace_table(frame(rows, schema), f"{tmp_path}/{name}")
+        return tables.read_table(spark, f"{tmp_path}/{name}", schema)
+
+    predictions = store("predictions/as_of=2022-05-19", repeated + unmatched, PREDICTIONS)
+    return predictions, store("actuals", [actual], ACTUALS)
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_pairing_broadcasts_neither_predictions_nor_actuals(request, forecast_day, plan_of, salted):
+    if salted:
+        request.getfixturevalue("hot_keys_everywhere")
+    pairs = pair_with_actuals(*forecast_day)
+    assert [row.abs_error for row in pairs.collect()] == [3.0] * 4
+    plan = plan_of(pairs)
+    assert ("_salt" in plan) == salted
+    assert "Broadcast" not in plan
+
+
+def test_the_daily_outcome_does_not_broadcast_its_actuals(spark, forecast_day, plan_of, tmp_path):
+    outcome = DailyRun(spark, f"{tmp_path}/responses", str(tmp_path), "2022-05-19").outcome()
+    rows = [(row.predicted_ridership, row.actual_ridership) for row in outcome.collect()]
+    assert_same_rows(rows, [(7.0, 10.0)] * 4 + [(1.0, None), (2.0, None)])
+    assert "Broadcast" not in plan_of(outcome)
+
+
+def test_outdated_responses_are_found_without_broadcasting_all_pages(frame, plan_of, monkeypatch):
+    monkeypatch.setattr(feed, "materialize", lambda rows, _label: rows)
+    old, new = (response("2022-05-04", [], minute=minute) for minute in (0, 1))
+    failed, other = response("2022-05-04", None, status=503, minute=2), response("2022-05-05", [])
+    parsed = with_records(frame([old, new, failed, other], FEED_RESPONSES))
+    outdated = feed.outdated_responses(parsed)
+    assert_same_rows(outdated.collect(), [(old["response_id"],), (failed["response_id"],)])
+    assert "Broadcast" not in plan_of(outdated)
